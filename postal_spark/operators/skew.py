@@ -1,0 +1,48 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a key holding a
+third of the rows would make one task do a third of the work.  Here the hot
+keys are found first with a pre-aggregated count (map-side combined, so the
+count itself does not skew), and the rows with a hot key are joined against
+a broadcast copy of only those keys' right-hand rows.  The hot-key set holds
+at most 1/fraction keys, which bounds what is broadcast; the remaining rows
+take an ordinary shuffle join.  Adaptive skew splitting stays on as well.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_FRACTION = 0.002
+
+
+def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+    """Non-NULL keys holding at least ``fraction`` of the rows (at most 1/fraction keys)."""
+    total = df.count()
+    threshold = max(1, int(total * fraction))
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= threshold)
+        .select(key)
+    )
+
+
+def left_join_split_hot(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    fraction: float = DEFAULT_HOT_FRACTION,
+) -> DataFrame:
+    """``left.join(right, key, "left")`` with hot keys served by a broadcast join.
+
+    ``right`` should hold few rows per key (here: unified rows per CEP), so
+    the broadcast side is bounded by 1/fraction keys times that count.
+    """
+    hot = F.broadcast(hot_keys(left, key, fraction))
+    hot_right = right.join(hot, key, "left_semi")
+    hot_part = left.join(hot, key, "left_semi").join(F.broadcast(hot_right), key, "left")
+    cold_part = left.join(hot, key, "left_anti").join(right, key, "left")
+    return hot_part.unionByName(cold_part)
