@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, lookup
 from .unification import unified_ceps
+from .sql_fragments import LOOKUPS_CTE, UNIFIED_CTE, normalized
 
 
 def _lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +51,37 @@ def approx_top_requested_ceps(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_lookup_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_lookup_delay_quantiles(_lookups(spark, root))
+
+
+# Reference SQL (DuckDB, staged tables as views) stating what the jobs return.
+
+LOOKUP_MISSES_SQL = (
+    f"{UNIFIED_CTE}{LOOKUPS_CTE} SELECT cep, count(DISTINCT lookup_id) AS lookups, "
+    "min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at FROM req "
+    "WHERE cep NOT IN (SELECT cep FROM uni WHERE cep IS NOT NULL) GROUP BY cep"
+)
+TOP_REQUESTED_CEPS_SQL = (
+    f"{UNIFIED_CTE}{LOOKUPS_CTE}, c AS (SELECT cep, count(DISTINCT lookup_id) AS lookups FROM req "
+    "GROUP BY cep ORDER BY lookups DESC, cep LIMIT 20) "
+    "SELECT CAST(row_number() OVER (ORDER BY lookups DESC, cep) AS INTEGER) AS rank, cep, lookups, "
+    "cep IN (SELECT cep FROM uni WHERE cep IS NOT NULL) AS found FROM c"
+)
+LOOKUP_HITS_BY_STATE_SQL = (
+    f"{UNIFIED_CTE}{LOOKUPS_CTE} SELECT CAST(timezone('UTC', r.requested_at) AS DATE) AS day, u.uf, "
+    "count(DISTINCT r.lookup_id) AS lookups FROM req r "
+    "LEFT JOIN (SELECT DISTINCT cep, uf FROM uni) u ON r.cep = u.cep GROUP BY 1, 2"
+)
+UNIFIED_COUNTS_BY_STATE_SQL = (
+    f"{UNIFIED_CTE}, m AS (SELECT cep, count(*) AS n FROM uni WHERE cep IS NOT NULL GROUP BY cep) "
+    "SELECT u.uf, count(*) AS rows, count(DISTINCT u.cep) AS ceps, "
+    "count(*) FILTER (WHERE u.municipio_cod_ibge IS NULL) AS without_ibge, "
+    "count(DISTINCT u.cep) FILTER (WHERE m.n > 1) AS repeated_ceps "
+    "FROM uni u LEFT JOIN m ON u.cep = m.cep GROUP BY u.uf"
+)
+LOOKUP_CEPS_BATCH_SQL = (
+    f"{UNIFIED_CTE}, d AS (SELECT DISTINCT * FROM uni), "
+    f"q AS (SELECT lookup_id, requested_at, {normalized('cep_text')} AS cep FROM cep_lookups) "
+    "SELECT q.lookup_id, q.requested_at, q.cep, d.cep IS NOT NULL AS found, d.logradouro, "
+    "d.complemento, d.bairro, d.municipio, d.municipio_cod_ibge, d.uf, d.nome "
+    "FROM q LEFT JOIN d ON q.cep = d.cep"
+)

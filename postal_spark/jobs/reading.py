@@ -11,6 +11,7 @@ from ..functions.codes import locality_type_label, situation_label
 from ..operators.lookup import normalized_ceps
 from ..sources.lines import cleaned_field_list, read_line_table
 from ..sources.tables import read_table
+from .sql_fragments import cleaned, normalized
 
 
 def _typed(spark, root, name) -> DataFrame:
@@ -134,3 +135,11 @@ def split_address(spark: SparkSession, root: str) -> DataFrame:
 def normalize_cep(spark: SparkSession, root: str) -> DataFrame:
     """Every logged lookup with its normalized CEP."""
     return normalized_ceps(spark.read.parquet(f"{root.rstrip('/')}/cep_lookups.parquet"))
+
+
+# Reference SQL (DuckDB, staged tables as views) stating what the jobs return.
+
+READ_LOCALITIES_SQL = cleaned("log_localidade")
+READ_STREETS_SQL = cleaned("log_logradouro")
+READ_LARGE_USERS_SQL = cleaned("log_grande_usuario")
+NORMALIZE_CEP_SQL = f"SELECT lookup_id, cep_text, {normalized('cep_text')} AS cep FROM cep_lookups"

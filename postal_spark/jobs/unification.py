@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import hierarchy, unify
 from ..sources.staged import read_staged_release
 from ..sources.tables import read_table
+from .sql_fragments import (
+    BOX_BRANCH,
+    CEP_SOURCES_CTE,
+    DISTRICT_BRANCH,
+    LARGE_USER_BRANCH,
+    LOCALITY_BRANCH,
+    POSTAL_UNIT_BRANCH,
+    STREET_BRANCH,
+    UNIFIED_CTE,
+)
 
 CEP_SOURCES = (
     "log_localidade",
@@ -76,3 +86,33 @@ def unified_ceps(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_counts(spark: SparkSession, root: str) -> DataFrame:
     return unify.branch_counts(cep_release(spark, root))
+
+
+# Reference SQL (DuckDB, staged tables as views) stating what the jobs return.
+
+STREET_CEPS_SQL = f"{CEP_SOURCES_CTE} {STREET_BRANCH}"
+LOCALITY_CEPS_SQL = f"{CEP_SOURCES_CTE} {LOCALITY_BRANCH}"
+DISTRICT_CEPS_SQL = f"{CEP_SOURCES_CTE} {DISTRICT_BRANCH}"
+COMMUNITY_BOX_CEPS_SQL = f"{CEP_SOURCES_CTE} {BOX_BRANCH}"
+LARGE_USER_CEPS_SQL = f"{CEP_SOURCES_CTE} {LARGE_USER_BRANCH}"
+POSTAL_UNIT_CEPS_SQL = f"{CEP_SOURCES_CTE} {POSTAL_UNIT_BRANCH}"
+UNIFIED_CEPS_SQL = f"{UNIFIED_CTE} SELECT * FROM uni"
+EFFECTIVE_MUNICIPALITY_SQL = (
+    f"{CEP_SOURCES_CTE} SELECT loc_nu, municipio, code AS municipio_cod_ibge FROM mun"
+)
+JOIN_PARENT_SQL = (
+    f"{CEP_SOURCES_CTE} SELECT c.loc_nu, p.loc_nu AS parent_loc_nu, p.loc_no AS parent_loc_no, "
+    "p.mun_nu AS parent_mun_nu FROM loc c JOIN loc p ON c.loc_nu_sub = p.loc_nu"
+)
+BRANCH_COUNTS_SQL = (
+    f"{CEP_SOURCES_CTE} SELECT * FROM ("
+    f"SELECT 'street' AS branch, count(*) AS rows FROM ({STREET_BRANCH}) "
+    f"UNION ALL SELECT 'locality', count(*) FROM ({LOCALITY_BRANCH}) "
+    f"UNION ALL SELECT 'district', count(*) FROM ({DISTRICT_BRANCH}) "
+    f"UNION ALL SELECT 'community_box', count(*) FROM ({BOX_BRANCH}) "
+    f"UNION ALL SELECT 'large_user', count(*) FROM ({LARGE_USER_BRANCH}) "
+    f"UNION ALL SELECT 'postal_unit', count(*) FROM ({POSTAL_UNIT_BRANCH}))"
+    " UNION ALL SELECT 'total', count(*) FROM ("
+    + " UNION ALL ".join([STREET_BRANCH, LOCALITY_BRANCH, DISTRICT_BRANCH, BOX_BRANCH,
+                          LARGE_USER_BRANCH, POSTAL_UNIT_BRANCH]) + ")"
+)
