@@ -7,12 +7,14 @@ Layout under one folder: ``<table>.parquet`` for the typed tables and
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from ..release import Release, SourceTable
-from ..schema import LINE_TABLES, TYPED_TABLES
+from ..schema import LINE_TABLES, SOURCE_TABLES, TYPED_TABLES, file_name_of
 from .lines import read_line_table
 from .tables import read_table
+from .text import MissingReleaseFile
 
 
 def read_staged_release(spark: SparkSession, root: str, names=None) -> Release:
@@ -28,3 +30,27 @@ def read_staged_release(spark: SparkSession, root: str, names=None) -> Release:
         else:
             raise KeyError(f"not a source table: {name}")
     return Release(tables)
+
+
+def check_staged_presence(spark: SparkSession, root: str) -> None:
+    """Fail, naming the first missing file, unless all sixteen tables are present."""
+
+    base = root.rstrip("/")
+    try:
+        present = {
+            r[0]
+            for r in spark.read.parquet(f"{base}/release_lines.parquet")
+            .select("file_name")
+            .distinct()
+            .collect()
+        }
+    except AnalysisException:
+        present = set()
+    for spec in SOURCE_TABLES:
+        if spec.name in TYPED_TABLES:
+            try:
+                spark.read.parquet(f"{base}/{spec.name}.parquet")
+            except AnalysisException as exc:
+                raise MissingReleaseFile(f"release table not found: {base}/{spec.name}.parquet") from exc
+        elif file_name_of(spec.name) not in present:
+            raise MissingReleaseFile(f"release file not found: {file_name_of(spec.name)}")

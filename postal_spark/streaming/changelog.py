@@ -1,0 +1,32 @@
+"""An idempotent, append-only changelog sink for streaming aggregates.
+
+In update mode each micro-batch emits the new values of the keys it changed.
+``foreachBatch`` writes them to ``<path>/batch_id=<n>``, overwriting that
+folder if the batch is replayed after a failure, so replays never double
+rows.  The current table is the latest version of each key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest row of each key across all written batches."""
+    try:
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v")
+    )
+    return latest.select(*keys, "_v.*")
