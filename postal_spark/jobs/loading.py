@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import unify
 from ..plans import load as loads
+from ..plans.jdbc import JdbcPublisher
 from ..plans.publish import CatalogPublisher
 from ..session import scratch_path
 from ..sources.staged import check_staged_presence, read_staged_release
@@ -86,3 +87,30 @@ def write_tables(
     target = database or new_publisher(spark).database
     rows = loads.write_tables(spark, tables, target, naming)
     return spark.createDataFrame(rows, "logical_name string, physical_name string, rows bigint")
+
+
+def _derby_url() -> str:
+    # An embedded, in-memory Derby database: visible only inside this Spark process.
+    return f"jdbc:derby:memory:postal_{uuid.uuid4().hex[:10]};create=true"
+
+
+def load_release_jdbc(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Default load into a SQL database, in one transaction (embedded Derby by default)."""
+    check_staged_presence(spark, root)
+    release = read_staged_release(spark, root)
+    publisher = JdbcPublisher(spark, url or _derby_url())
+    result = loads.load_release_jdbc(spark, release, publisher)
+    return spark.createDataFrame(result.as_rows(), LOAD_DDL)
+
+
+def write_jdbc(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Replace the six CEP source tables and the unified table in a SQL database at once."""
+    release = cep_release(spark, root)
+    tables = {n: release.df(n) for n in CEP_SOURCES} | {"cep_unificado": unify.unified_ceps(release)}
+    publisher = JdbcPublisher(spark, url or _derby_url())
+    physical = {n: n for n in tables}
+    publisher.create_missing(physical)
+    committed = publisher.replace(tables, physical)
+    counts = publisher.row_counts(list(tables))
+    rows = [(n, counts[n], committed) for n in tables]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, committed boolean")

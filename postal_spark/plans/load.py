@@ -171,3 +171,34 @@ def refresh(
         on_stage("switch")
     publisher.switch(release_id, physical)
     return release_id
+
+
+def load_release_jdbc(
+    spark: SparkSession,
+    release: Release,
+    publisher,
+    table_set: TableSet = TableSet.UNIFIED_CEP_ONLY,
+    naming: Naming = None,
+) -> LoadResult:
+    """Load a release into a SQL database: gate on the checks, then one transaction.
+
+    Target tables are created if missing (outside the transaction); the rows
+    of every table of the set are replaced together, and for the default set
+    the source tables are dropped after the commit.  On a finding or a
+    rejected row the database keeps its previous rows.
+    """
+    names = table_set.to_load()
+    physical = physical_names(naming, names)
+    publisher.create_missing(physical)
+    unified = unify.unified_ceps(release)
+    gate = Release(
+        {n: release[n] for n in names if n != UNIFIED} | {UNIFIED: SourceTable(UNIFIED, unified)}
+    )
+    committed = False
+    if checks.gate_findings(gate).isEmpty():
+        tables = {n: (unified if n == UNIFIED else release.df(n)) for n in names}
+        drop = [n for n in names if n not in table_set.to_keep()]
+        committed = publisher.replace(tables, physical, drop_after=drop)
+    counts = publisher.row_counts([physical[n] for n in names])
+    rows = {n: counts[physical[n]] for n in names}
+    return LoadResult("jdbc", committed, rows, physical)
