@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import approx, lookup
-from .unification import unified_ceps
+from ..operators.address_match import assign_ceps, fit_street_index, looks_like_address
 from .sql_fragments import LOOKUPS_CTE, UNIFIED_CTE, normalized
+from .unification import unified_ceps
 
 
 def _lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +87,11 @@ LOOKUP_CEPS_BATCH_SQL = (
     "d.complemento, d.bairro, d.municipio, d.municipio_cod_ibge, d.uf, d.nome "
     "FROM q LEFT JOIN d ON q.cep = d.cep"
 )
+
+
+def cep_from_address_text(spark: SparkSession, root: str) -> DataFrame:
+    """Lookups typed as addresses, with the CEP the street-name index assigns."""
+    lk = _lookups(spark, root).dropDuplicates(["lookup_id"])
+    typed = lk.filter(looks_like_address(F.col("cep_text"))).select("lookup_id", "cep_text")
+    index = fit_street_index(unified_ceps(spark, root))
+    return assign_ceps(typed, index).select("lookup_id", "cep_text", "assigned_cep", "candidates")
