@@ -14,6 +14,7 @@ from ..operators import unify
 from ..plans import load as loads
 from ..plans.jdbc import JdbcPublisher
 from ..plans.publish import CatalogPublisher
+from ..schema import LINE_TABLES, TYPED_TABLES
 from ..session import scratch_path
 from ..sources.staged import check_staged_presence, read_staged_release
 from .unification import CEP_SOURCES, cep_release
@@ -114,3 +115,13 @@ def write_jdbc(spark: SparkSession, root: str, url: str | None = None) -> DataFr
     counts = publisher.row_counts(list(tables))
     rows = [(n, counts[n], committed) for n in tables]
     return spark.createDataFrame(rows, "table_name string, rows bigint, committed boolean")
+
+
+# Reference SQL (DuckDB, staged tables as views): a first load replaces nothing.
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT '{n}' AS table_name, count(*) AS rows_read, 0 AS rows_replaced FROM {n}" for n in TYPED_TABLES]
+    + [
+        f"SELECT '{n}', count(*), 0 FROM release_lines WHERE file_name = '{n.upper()}.TXT'"
+        for n in LINE_TABLES
+    ]
+)

@@ -11,7 +11,7 @@ from ..functions.codes import locality_type_label, situation_label
 from ..operators.lookup import normalized_ceps
 from ..sources.lines import cleaned_field_list, read_line_table
 from ..sources.tables import read_table
-from .sql_fragments import cleaned, normalized
+from .sql_fragments import all_sources_cte, clean, cleaned, latin1, normalized, split_head, split_tail
 
 
 def _typed(spark, root, name) -> DataFrame:
@@ -143,3 +143,39 @@ READ_LOCALITIES_SQL = cleaned("log_localidade")
 READ_STREETS_SQL = cleaned("log_logradouro")
 READ_LARGE_USERS_SQL = cleaned("log_grande_usuario")
 NORMALIZE_CEP_SQL = f"SELECT lookup_id, cep_text, {normalized('cep_text')} AS cep FROM cep_lookups"
+READ_NEIGHBOURHOODS_SQL = cleaned("log_bairro")
+READ_COMMUNITY_BOXES_SQL = cleaned("log_cpc")
+READ_POSTAL_UNITS_SQL = cleaned("log_unid_oper")
+READ_STATE_RANGES_SQL = cleaned("log_faixa_uf")
+READ_COUNTRIES_SQL = cleaned("ect_pais")
+READ_LOCALITY_VARIANTS_SQL = f"{all_sources_cte()} SELECT * FROM t_log_var_loc"
+READ_LOCALITY_RANGES_SQL = f"{all_sources_cte()} SELECT * FROM t_log_faixa_localidade"
+READ_NEIGHBOURHOOD_VARIANTS_SQL = f"{all_sources_cte()} SELECT * FROM t_log_var_bai"
+READ_NEIGHBOURHOOD_RANGES_SQL = f"{all_sources_cte()} SELECT * FROM t_log_faixa_bairro"
+READ_BOX_RANGES_SQL = f"{all_sources_cte()} SELECT * FROM t_log_faixa_cpc"
+READ_STREET_VARIANTS_SQL = f"{all_sources_cte()} SELECT * FROM t_log_var_log"
+READ_NUMBER_SECTIONS_SQL = f"{all_sources_cte()} SELECT * FROM t_log_num_sec"
+READ_UNIT_BOX_RANGES_SQL = f"{all_sources_cte()} SELECT * FROM t_log_faixa_uop"
+CLEAN_FIELDS_SQL = (
+    f"SELECT file_name, line_pos, list_transform(string_split({latin1('line')}, '@'), "
+    f"lambda x: {clean('x')}) AS fields FROM release_lines"
+)
+DECODE_CODES_SQL = (
+    f"WITH loc AS ({cleaned('log_localidade')}) SELECT loc_nu, loc_in_sit, CASE loc_in_sit "
+    "WHEN '0' THEN 'NAO_CODIFICADA' WHEN '1' THEN 'CODIFICADA' WHEN '2' THEN 'DISTRITO' "
+    "WHEN '3' THEN 'FASE_CODIFICACAO' END AS sit_label, loc_in_tipo_loc, CASE loc_in_tipo_loc "
+    "WHEN 'D' THEN 'DISTRITO' WHEN 'M' THEN 'MUNICIPIO' WHEN 'P' THEN 'POVOADO' END AS tipo_label FROM loc"
+)
+STREET_NAME_SQL = (
+    f"WITH st AS ({cleaned('log_logradouro')}) SELECT log_nu, CASE WHEN log_sta_tlo = 'S' "
+    "THEN tlo_tx || ' ' || log_no ELSE log_no END AS logradouro FROM st"
+)
+SPLIT_ADDRESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, {k} AS id, {split_head(a)} AS logradouro, {split_tail(a)} AS complemento "
+    f"FROM ({cleaned(t)})"
+    for t, k, a in (
+        ("log_cpc", "cpc_nu", "cpc_endereco"),
+        ("log_grande_usuario", "gru_nu", "gru_endereco"),
+        ("log_unid_oper", "uop_nu", "uop_endereco"),
+    )
+)

@@ -16,6 +16,7 @@ from .sql_fragments import (
     POSTAL_UNIT_BRANCH,
     STREET_BRANCH,
     UNIFIED_CTE,
+    cleaned,
 )
 
 CEP_SOURCES = (
@@ -116,3 +117,21 @@ BRANCH_COUNTS_SQL = (
     + " UNION ALL ".join([STREET_BRANCH, LOCALITY_BRANCH, DISTRICT_BRANCH, BOX_BRANCH,
                           LARGE_USER_BRANCH, POSTAL_UNIT_BRANCH]) + ")"
 )
+HIERARCHY_ORDER_SQL = (
+    f"WITH RECURSIVE loc AS ({cleaned('log_localidade')}), "
+    "h(loc_nu, depth, root_loc_nu) AS (SELECT loc_nu, 0, loc_nu FROM loc WHERE loc_nu_sub IS NULL "
+    "UNION ALL SELECT c.loc_nu, h.depth + 1, h.root_loc_nu FROM loc c JOIN h ON c.loc_nu_sub = h.loc_nu) "
+    "SELECT loc_nu, CAST(depth AS INTEGER) AS depth, root_loc_nu FROM h"
+)
+LOCALITY_CYCLES_SQL = (
+    f"WITH RECURSIVE loc AS ({cleaned('log_localidade')}), "
+    "h(loc_nu) AS (SELECT loc_nu FROM loc WHERE loc_nu_sub IS NULL "
+    "UNION ALL SELECT c.loc_nu FROM loc c JOIN h ON c.loc_nu_sub = h.loc_nu), "
+    "stuck AS (SELECT loc_nu, loc_nu_sub FROM loc WHERE loc_nu NOT IN (SELECT loc_nu FROM h)), "
+    "walk(start, cur, path) AS (SELECT loc_nu, loc_nu_sub, [loc_nu] FROM stuck "
+    "UNION ALL SELECT w.start, s.loc_nu_sub, list_append(w.path, w.cur) FROM walk w "
+    "JOIN stuck s ON s.loc_nu = w.cur WHERE NOT list_contains(w.path, w.cur)) "
+    "SELECT start AS loc_nu, CASE WHEN bool_or(cur = start) THEN 'cycle' "
+    "WHEN bool_or(cur NOT IN (SELECT loc_nu FROM loc)) THEN 'missing_parent' ELSE 'under_cycle' END AS reason "
+    "FROM walk GROUP BY start"
+)

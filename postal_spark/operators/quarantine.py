@@ -59,10 +59,15 @@ def line_reasons(table: SourceTable) -> DataFrame:
     return staged.withColumn("reasons", reasons)
 
 
-def split_lines(table: SourceTable, file_name: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, rejected lines with reasons) of one raw file."""
+def split_lines(
+    table: SourceTable, file_name: str, marked: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, rejected lines with reasons) of one raw file.
+
+    ``marked`` may pass in the already materialized output of ``line_reasons``.
+    """
     spec = table.spec
-    marked = line_reasons(table)
+    marked = marked if marked is not None else line_reasons(table)
     rejected = marked.filter(F.size("reasons") > 0).select(
         F.lit(file_name).alias("file_name"), "line_pos", "reasons"
     )

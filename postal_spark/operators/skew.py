@@ -18,14 +18,16 @@ DEFAULT_HOT_FRACTION = 0.002
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """Non-NULL keys holding at least ``fraction`` of the rows (at most 1/fraction keys)."""
-    total = df.count()
-    threshold = max(1, int(total * fraction))
+    """Non-NULL keys holding at least ``fraction`` of the rows (at most 1/fraction keys).
+
+    The row total is a scalar subquery, so building the plan runs no job.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= threshold)
+        .filter(F.col("_n") >= F.greatest(F.lit(1), F.floor(total * F.lit(fraction))))
         .select(key)
     )
 

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from postal_spark.jobs import lookups, reading, unification
+from postal_spark.jobs import integrity, loading, lookups, reading, unification
 
 from .compare import as_multiset, diff
 
@@ -42,6 +42,34 @@ CASES = [
     ("lookup_hits_by_state", lookups.lookup_hits_by_state, lookups.LOOKUP_HITS_BY_STATE_SQL),
     ("unified_counts_by_state", lookups.unified_counts_by_state, lookups.UNIFIED_COUNTS_BY_STATE_SQL),
     ("lookup_ceps_batch", lookups.lookup_ceps_batch, lookups.LOOKUP_CEPS_BATCH_SQL),
+    ("read_neighbourhoods", reading.read_neighbourhoods, reading.READ_NEIGHBOURHOODS_SQL),
+    ("read_community_boxes", reading.read_community_boxes, reading.READ_COMMUNITY_BOXES_SQL),
+    ("read_postal_units", reading.read_postal_units, reading.READ_POSTAL_UNITS_SQL),
+    ("read_state_ranges", reading.read_state_ranges, reading.READ_STATE_RANGES_SQL),
+    ("read_countries", reading.read_countries, reading.READ_COUNTRIES_SQL),
+    ("read_locality_variants", reading.read_locality_variants, reading.READ_LOCALITY_VARIANTS_SQL),
+    ("read_locality_ranges", reading.read_locality_ranges, reading.READ_LOCALITY_RANGES_SQL),
+    ("read_neighbourhood_variants", reading.read_neighbourhood_variants, reading.READ_NEIGHBOURHOOD_VARIANTS_SQL),
+    ("read_neighbourhood_ranges", reading.read_neighbourhood_ranges, reading.READ_NEIGHBOURHOOD_RANGES_SQL),
+    ("read_box_ranges", reading.read_box_ranges, reading.READ_BOX_RANGES_SQL),
+    ("read_street_variants", reading.read_street_variants, reading.READ_STREET_VARIANTS_SQL),
+    ("read_number_sections", reading.read_number_sections, reading.READ_NUMBER_SECTIONS_SQL),
+    ("read_unit_box_ranges", reading.read_unit_box_ranges, reading.READ_UNIT_BOX_RANGES_SQL),
+    ("clean_fields", reading.clean_fields, reading.CLEAN_FIELDS_SQL),
+    ("decode_codes", reading.decode_codes, reading.DECODE_CODES_SQL),
+    ("street_name", reading.street_name, reading.STREET_NAME_SQL),
+    ("split_address", reading.split_address, reading.SPLIT_ADDRESS_SQL),
+    ("hierarchy_order", unification.hierarchy_order, unification.HIERARCHY_ORDER_SQL),
+    ("locality_cycles", unification.locality_cycles, unification.LOCALITY_CYCLES_SQL),
+    ("check_unique", integrity.check_unique, integrity.CHECK_UNIQUE_SQL),
+    ("check_foreign_keys", integrity.check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
+    ("check_not_null", integrity.check_not_null, integrity.CHECK_NOT_NULL_SQL),
+    ("check_lengths", integrity.check_lengths, integrity.CHECK_LENGTHS_SQL),
+    ("check_domains", integrity.check_domains, integrity.CHECK_DOMAINS_SQL),
+    ("check_unified_ceps", integrity.check_unified_ceps, integrity.CHECK_UNIFIED_CEPS_SQL),
+    ("check_release", integrity.check_release, integrity.CHECK_RELEASE_SQL),
+    ("quarantine_invalid_lines", integrity.quarantine_invalid_lines, integrity.QUARANTINE_INVALID_LINES_SQL),
+    ("table_counts", loading.table_counts, loading.TABLE_COUNTS_SQL),
 ]
 
 
