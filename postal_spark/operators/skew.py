@@ -1,12 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends every row of a key to one task, so a key holding a
-third of the rows would make one task do a third of the work.  Here the hot
-keys are found first with a pre-aggregated count (map-side combined, so the
-count itself does not skew), and the rows with a hot key are joined against
-a broadcast copy of only those keys' right-hand rows.  The hot-key set holds
-at most 1/fraction keys, which bounds what is broadcast; the remaining rows
-take an ordinary shuffle join.  Adaptive skew splitting stays on as well.
+A shuffle join sends every row of a key to one task, so a key holding a third
+of the rows would make one task do a third of the work.  Here the hot keys
+are found first by a pre-aggregated count of the key column (map-side
+combined, so the count itself does not skew; at most 1/fraction keys
+qualify).  Rows of the big side with a hot key get a random salt in
+[0, salts); the other side's rows for hot keys are replicated once per salt,
+which adds at most salts x (1/fraction) x rows-per-key rows.  The join then
+runs on (key, salt), so a hot key is spread over ``salts`` tasks, and the big
+side is read once.  Adaptive skew splitting and broadcast conversion stay on
+as well; when the other side is small it is simply broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_FRACTION = 0.002
+DEFAULT_SALTS = 32
+SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
@@ -24,7 +29,8 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     """
     total = df.select(F.count(F.lit(1))).scalar()
     return (
-        df.filter(F.col(key).isNotNull())
+        df.select(key)
+        .filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") >= F.greatest(F.lit(1), F.floor(total * F.lit(fraction))))
@@ -32,19 +38,51 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     )
 
 
-def left_join_split_hot(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
-    key: str,
+    left_key: str,
+    right_key: str,
+    how: str = "inner",
     fraction: float = DEFAULT_HOT_FRACTION,
+    salts: int = DEFAULT_SALTS,
+    seed: int = 7,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """``left.join(right, key, "left")`` with hot keys served by a broadcast join.
+    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted.
 
-    ``right`` should hold few rows per key (here: unified rows per CEP), so
-    the broadcast side is bounded by 1/fraction keys times that count.
+    ``left`` is the big side (inner or left join); ``right`` should hold few
+    rows per key, such as a dimension table.  ``hot`` may pass hot keys found
+    on a base table (one column); by default they are found on ``left``.
+    Output columns are left's then right's, without the salt.
     """
-    hot = F.broadcast(hot_keys(left, key, fraction))
-    hot_right = right.join(hot, key, "left_semi")
-    hot_part = left.join(hot, key, "left_semi").join(F.broadcast(hot_right), key, "left")
-    cold_part = left.join(hot, key, "left_anti").join(right, key, "left")
-    return hot_part.unionByName(cold_part)
+    keys = hot if hot is not None else hot_keys(left, left_key, fraction)
+    hot = F.broadcast(
+        keys.select(F.col(keys.columns[0]).alias("_hot_key")).withColumn("_is_hot", F.lit(True))
+    )
+    flagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
+    salted_left = flagged.withColumn(
+        SALT,
+        F.when(F.col("_is_hot"), F.floor(F.rand(seed) * F.lit(salts)).cast("int")).otherwise(F.lit(0)),
+    ).drop("_hot_key", "_is_hot")
+    right_flagged = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
+    salted_right = right_flagged.withColumn(
+        SALT,
+        F.explode(
+            F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_hot_key", "_is_hot").withColumnRenamed(SALT, "_salt_r")
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col(SALT) == F.col("_salt_r"))
+    return salted_left.join(salted_right, cond, how).drop(SALT, "_salt_r")
+
+
+def left_join_split_hot(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    fraction: float = DEFAULT_HOT_FRACTION,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """``left.join(right, key, "left")`` on a shared key name, hot keys salted."""
+    renamed = right.withColumnRenamed(key, "_r_key")
+    return salted_join(left, renamed, key, "_r_key", "left", fraction, salts).drop("_r_key")

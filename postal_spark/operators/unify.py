@@ -17,6 +17,7 @@ from ..functions.address import split_address, street_name
 from ..release import Release
 from ..schema import UNIFIED_COLUMNS
 from .hierarchy import effective_municipality
+from .skew import hot_keys, salted_join
 
 BRANCHES = ("street", "locality", "district", "community_box", "large_user", "postal_unit")
 
@@ -69,9 +70,11 @@ def street_ceps(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     loc = localities.select(
         F.col("loc_nu").alias("_l_nu"), F.col("loc_no").alias("_l_no"), F.col("mun_nu").alias("_l_mun")
     )
-    joined = streets.join(loc, F.col("loc_nu") == F.col("_l_nu")).join(
-        _neighbourhood_names(neighbourhoods), F.col("bai_nu_ini") == F.col("_b_nu")
-    )
+    # One municipality may hold a large share of the streets (and of their
+    # neighbourhoods), so both dimension joins salt their hot keys.
+    hot_loc, hot_bai = hot_keys(streets, "loc_nu"), hot_keys(streets, "bai_nu_ini")
+    joined = salted_join(streets, loc, "loc_nu", "_l_nu", hot=hot_loc)
+    joined = salted_join(joined, _neighbourhood_names(neighbourhoods), "bai_nu_ini", "_b_nu", hot=hot_bai)
     name = street_name(F.col("tlo_tx"), F.col("log_no"), F.col("log_sta_tlo"))
     return joined.select(
         *_unified("cep", logradouro=name, bairro="_b_no", municipio="_l_no", code="_l_mun", uf="ufe_sg")
@@ -118,9 +121,9 @@ def large_user_ceps(
 ) -> DataFrame:
     """One row per large user with a matching neighbourhood and locality."""
     mun = municipalities if municipalities is not None else _municipalities(localities)
-    joined = users.join(mun, F.col("loc_nu") == F.col("_m_nu")).join(
-        _neighbourhood_names(neighbourhoods), F.col("bai_nu") == F.col("_b_nu")
-    )
+    hot_loc, hot_bai = hot_keys(users, "loc_nu"), hot_keys(users, "bai_nu")
+    joined = salted_join(users, mun, "loc_nu", "_m_nu", hot=hot_loc)
+    joined = salted_join(joined, _neighbourhood_names(neighbourhoods), "bai_nu", "_b_nu", hot=hot_bai)
     joined = _with_split(joined, "gru_endereco")
     return joined.select(
         *_unified("cep", "_street", "_complement", "_b_no", "_m_no", "_m_code", "ufe_sg", "gru_no")

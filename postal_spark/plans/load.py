@@ -9,10 +9,13 @@ so it is derived once.
 from __future__ import annotations
 
 import enum
+import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import checks, unify
 from ..release import Release, SourceTable
@@ -41,6 +44,13 @@ class TableSet(enum.Enum):
 
 STAGES = ("resolve", "write", "check", "switch", "done")
 
+log = logging.getLogger(__name__)
+
+
+def _layout_by_cep(df: DataFrame) -> DataFrame:
+    """Range-partition and sort by CEP, so lookups skip files and row groups by min/max."""
+    return df.repartitionByRange("cep").sortWithinPartitions("cep")
+
 
 @dataclass
 class LoadResult:
@@ -49,6 +59,7 @@ class LoadResult:
     rows: dict[str, int]  # logical name -> rows read (or derived)
     physical: dict[str, str]
     replaced: dict[str, int] = field(default_factory=dict)  # rows visible before
+    branches: dict[str, int] = field(default_factory=dict)  # unified rows per branch
 
     def as_rows(self) -> list[tuple[str, int, bool]]:
         return [(self.physical[n], self.rows[n], self.published) for n in self.rows]
@@ -87,8 +98,18 @@ def load_release(
         if name == UNIFIED:
             continue
         rows[name] = publisher.write(release_id, physical[name], release.df(name))
-    unified_rows = publisher.write(release_id, physical[UNIFIED], unify.unified_ceps(release))
-    rows[UNIFIED] = unified_rows
+    tagged = unify.unified_ceps(release, with_branch=True)
+    obs = Observation(f"branches_{uuid.uuid4().hex[:6]}")
+    # Observed above the range exchange, whose sampling job re-reads the rows below it.
+    counted = _layout_by_cep(tagged).observe(
+        obs, *[F.count_if(F.col("branch") == F.lit(b)).alias(b) for b in unify.BRANCHES]
+    ).drop("branch")
+    rows[UNIFIED] = publisher.write(release_id, physical[UNIFIED], counted)
+    branch_rows = {b: int(obs.get[b]) for b in unify.BRANCHES}
+    for name, n in rows.items():
+        log.info("release %s: %s rows into %s", release_id, n, physical[name])
+    for b, n in branch_rows.items():
+        log.info("release %s: unified branch %s gave %s rows", release_id, b, n)
 
     stage("check")
     written_unified = publisher.written(release_id, physical[UNIFIED], SPECS[UNIFIED].column_names)
@@ -103,7 +124,7 @@ def load_release(
         publisher.switch(release_id, physical, keep=table_set.to_keep())
     stage("done")
     ordered = {n: rows[n] for n in names}
-    return LoadResult(release_id, clean, ordered, physical, replaced)
+    return LoadResult(release_id, clean, ordered, physical, replaced, branch_rows)
 
 
 def table_counts(

@@ -52,6 +52,9 @@ def test_switch_is_all_or_nothing(spark, publisher):
 def test_gated_load_publishes_clean_release_and_drops_sources(spark, publisher):
     result = loads.load_release(spark, golden_release(spark), publisher)
     assert result.published
+    assert result.branches == {
+        "street": 2, "locality": 1, "district": 1, "community_box": 3, "large_user": 2, "postal_unit": 2
+    }
     assert publisher.published_tables() == ["cep_unificado"]
     assert publisher.visible_rows("cep_unificado") == 11
 
