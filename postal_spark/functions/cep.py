@@ -17,6 +17,3 @@ def normalize_cep(c: Column) -> Column:
     """
     return strip_ws(F.translate(c, "-", ""))
 
-
-def normalize_cep_literal(value: str | None) -> Column:
-    return normalize_cep(F.lit(value).cast("string"))

@@ -166,10 +166,6 @@ def write_tables(
     ]
 
 
-def release_file_names() -> list[str]:
-    return [file_name_of(t.name) for t in SOURCE_TABLES]
-
-
 def refresh(
     publisher: CatalogPublisher,
     tables: dict[str, DataFrame],
