@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import checks, unify
 from ..release import Release, SourceTable
-from ..schema import SOURCE_TABLES, SPECS, UNIFIED, cep_table_names, file_name_of
+from ..schema import SOURCE_TABLES, SPECS, UNIFIED, cep_table_names
 from .naming import Naming, physical_names
 from .publish import CatalogPublisher, new_release_id
 
