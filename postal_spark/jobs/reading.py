@@ -9,7 +9,8 @@ from ..functions.address import split_address as split_address_expr
 from ..functions.address import street_name as street_name_expr
 from ..functions.codes import locality_type_label, situation_label
 from ..operators.lookup import normalized_ceps
-from ..sources.lines import cleaned_field_list, read_line_table
+from ..schema import LINE_TABLES, SPECS, file_name_of
+from ..sources.lines import N_FIELDS, cleaned_field_list, read_line_table, stage_release_lines
 from ..sources.tables import read_table
 from .sql_fragments import all_sources_cte, clean, cleaned, latin1, normalized, split_head, split_tail
 
@@ -179,3 +180,29 @@ SPLIT_ADDRESS_SQL = " UNION ALL ".join(
         ("log_unid_oper", "uop_nu", "uop_endereco"),
     )
 )
+
+
+def bind_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw line of the eight text files with its cleaned fields bound to
+    column names by position (missing fields NULL, extra fields dropped)."""
+    lines = spark.read.parquet(f"{root.rstrip('/')}/release_lines.parquet")
+    parts = []
+    for name in LINE_TABLES:
+        spec = SPECS[name]
+        staged = stage_release_lines(lines, name)
+        bound = F.map_from_arrays(
+            F.array(*[F.lit(c) for c in spec.column_names]),
+            F.array(*[F.col(c) for c in spec.column_names]),
+        )
+        parts.append(
+            staged.select(
+                F.lit(file_name_of(name)).alias("file_name"),
+                "line_pos",
+                F.col(N_FIELDS).alias("n_fields"),
+                bound.alias("fields"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

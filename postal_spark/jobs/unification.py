@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import hierarchy, unify
+from ..operators.skew import hot_keys, salted_join
 from ..sources.staged import read_staged_release
 from ..sources.tables import read_table
 from .sql_fragments import (
@@ -135,3 +137,66 @@ LOCALITY_CYCLES_SQL = (
     "WHEN bool_or(cur NOT IN (SELECT loc_nu FROM loc)) THEN 'missing_parent' ELSE 'under_cycle' END AS reason "
     "FROM walk GROUP BY start"
 )
+
+
+def join_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Streets, large users and postal units with the names of their locality and
+    neighbourhood (first neighbourhood for streets); rows without both are dropped."""
+    r = cep_release(spark, root)
+    loc = r.df("log_localidade").select(F.col("loc_nu").alias("_l"), F.col("loc_no").alias("localidade"))
+    bai = r.df("log_bairro").select(F.col("bai_nu").alias("_b"), F.col("bai_no").alias("bairro"))
+    parts = []
+    for table, key, bai_col in (
+        ("log_logradouro", "log_nu", "bai_nu_ini"),
+        ("log_grande_usuario", "gru_nu", "bai_nu"),
+        ("log_unid_oper", "uop_nu", "bai_nu"),
+    ):
+        rows = r.df(table).select(F.col(key).alias("id"), "loc_nu", F.col(bai_col).alias("bai_nu"))
+        hot_loc, hot_bai = hot_keys(rows, "loc_nu"), hot_keys(rows, "bai_nu")
+        joined = salted_join(rows, loc, "loc_nu", "_l", hot=hot_loc)
+        joined = salted_join(joined, bai, "bai_nu", "_b", hot=hot_bai)
+        parts.append(joined.select(F.lit(table).alias("source"), "id", "loc_nu", "localidade", "bai_nu", "bairro"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def filter_eligible(spark: SparkSession, root: str) -> DataFrame:
+    """Localities and postal units with the branch of the unified table they are
+    eligible for, or NULL with the rule that excludes them."""
+    loc = _loc(spark, root)
+    parent = loc.select(F.col("loc_nu").alias("_p"), F.col("mun_nu").alias("_p_mun"))
+    with_parent = loc.join(parent, F.col("loc_nu_sub") == F.col("_p"), "left")
+    loc_rows = with_parent.select(
+        F.lit("log_localidade").alias("source"),
+        F.col("loc_nu").alias("id"),
+        F.when(F.col("cep").isNull(), F.lit(None))
+        .when(F.col("loc_nu_sub").isNull() & F.col("mun_nu").isNotNull(), F.lit("locality"))
+        .when(F.col("loc_nu_sub").isNotNull() & F.col("_p_mun").isNotNull(), F.lit("district"))
+        .alias("branch"),
+        F.when(F.col("cep").isNull(), F.lit("no_cep"))
+        .when(F.col("loc_nu_sub").isNull() & F.col("mun_nu").isNull(), F.lit("no_official_code"))
+        .when(F.col("loc_nu_sub").isNotNull() & F.col("_p").isNull(), F.lit("parent_missing"))
+        .when(F.col("loc_nu_sub").isNotNull() & F.col("_p_mun").isNull(), F.lit("parent_without_code"))
+        .alias("excluded_by"),
+    )
+    mun = hierarchy.effective_municipality(loc).select(
+        F.col("loc_nu").alias("_m"), F.col("municipio_cod_ibge").alias("_code")
+    )
+    units = read_table(spark, root, "log_unid_oper").join(mun, F.col("loc_nu") == F.col("_m"), "left")
+    unit_rows = units.select(
+        F.lit("log_unid_oper").alias("source"),
+        F.col("uop_nu").alias("id"),
+        F.when(F.col("_code").isNotNull(), F.lit("postal_unit")).alias("branch"),
+        F.when(F.col("_m").isNull(), F.lit("locality_missing"))
+        .when(F.col("_code").isNull(), F.lit("no_official_code"))
+        .alias("excluded_by"),
+    )
+    return loc_rows.unionByName(unit_rows)
+JOIN_DIMENSIONS_SQL = f"{CEP_SOURCES_CTE} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS source, x.{k} AS id, x.loc_nu, l.loc_no AS localidade, x.{b} AS bai_nu, "
+    f"n.bai_no AS bairro FROM {alias} x JOIN loc l ON x.loc_nu = l.loc_nu JOIN bai n ON x.{b} = n.bai_nu"
+    for t, alias, k, b in (
+        ("log_logradouro", "st", "log_nu", "bai_nu_ini"),
+        ("log_grande_usuario", "gru", "gru_nu", "bai_nu"),
+        ("log_unid_oper", "uop", "uop_nu", "bai_nu"),
+    )
+)

@@ -70,6 +70,7 @@ CASES = [
     ("check_release", integrity.check_release, integrity.CHECK_RELEASE_SQL),
     ("quarantine_invalid_lines", integrity.quarantine_invalid_lines, integrity.QUARANTINE_INVALID_LINES_SQL),
     ("table_counts", loading.table_counts, loading.TABLE_COUNTS_SQL),
+    ("join_dimensions", unification.join_dimensions, unification.JOIN_DIMENSIONS_SQL),
 ]
 
 
