@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import checks, unify
 from ..release import Release, SourceTable
+from ..sources.lines import type_staged
 from ..schema import SOURCE_TABLES, SPECS, UNIFIED, cep_table_names
 from .naming import Naming, physical_names
 from .publish import CatalogPublisher, new_release_id
@@ -93,12 +94,26 @@ def load_release(
     replaced = {n: publisher.visible_rows(physical[n]) for n in names}
 
     stage("write")
-    rows = {}
+    rows, raw_faults, written = {}, [], {}
     for name in names:
         if name == UNIFIED:
             continue
-        rows[name] = publisher.write(release_id, physical[name], release.df(name))
-    tagged = unify.unified_ceps(release, with_branch=True)
+        source = release[name]
+        if source.staged is not None:
+            # Rules that need the raw text (integers holding other text, short
+            # lines) are counted while the typed rows are written.
+            obs = Observation(f"raw_{name}_{uuid.uuid4().hex[:6]}")
+            staged = source.staged.observe(obs, *checks.raw_rule_counts(source.spec))
+            to_write = type_staged(staged, source.spec, [])
+            raw_faults.append(obs)
+        else:
+            to_write = source.rows()
+        rows[name] = publisher.write(release_id, physical[name], to_write)
+        written[name] = SourceTable(
+            name, publisher.written(release_id, physical[name], SPECS[name].column_names)
+        )
+    # The unified table is derived from the written copies, so sources are read once.
+    tagged = unify.unified_ceps(Release(written), with_branch=True)
     obs = Observation(f"branches_{uuid.uuid4().hex[:6]}")
     # Observed above the range exchange, whose sampling job re-reads the rows below it.
     counted = _layout_by_cep(tagged).observe(
@@ -112,12 +127,10 @@ def load_release(
         log.info("release %s: unified branch %s gave %s rows", release_id, b, n)
 
     stage("check")
+    raw_clean = all(int(v) == 0 for o in raw_faults for v in o.get.values())
     written_unified = publisher.written(release_id, physical[UNIFIED], SPECS[UNIFIED].column_names)
-    gate = Release(
-        {n: release[n] for n in names if n != UNIFIED}
-        | {UNIFIED: SourceTable(UNIFIED, written_unified)}
-    )
-    clean = checks.gate_findings(gate).isEmpty()
+    gate = Release(written | {UNIFIED: SourceTable(UNIFIED, written_unified)})
+    clean = raw_clean and checks.gate_findings(gate).isEmpty()
 
     if clean:
         stage("switch")

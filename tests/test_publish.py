@@ -74,3 +74,47 @@ def test_naming_rules():
         physical_names({"nope": "x"})
     with pytest.raises(NamingError):
         physical_names({"log_bairro": "log_cpc"})
+
+
+def _full_release(spark, num_sec_line: bytes):
+    from postal_spark.release import Release, SourceTable
+    from postal_spark.schema import LINE_TABLES, SPECS, file_name_of
+    from postal_spark.sources.lines import stage_release_lines, type_staged
+
+    base = golden_release(spark)
+    # Made-up rows referencing the keys of the golden release.
+    raw = {
+        "log_var_loc": b"123@1@Vila Antiga",
+        "log_faixa_localidade": b"123@01000000@01999999@T",
+        "log_var_bai": b"221@1@Centro Velho",
+        "log_faixa_bairro": b"221@01000000@01000999",
+        "log_faixa_cpc": b"441@000001@000010",
+        "log_var_log": b"331@1@Rua@das Flores Antiga",
+        "log_num_sec": num_sec_line,
+        "log_faixa_uop": b"661@1@10",
+    }
+    rows = [(file_name_of(n), 1, bytearray(b)) for n, b in raw.items()]
+    lines = spark.createDataFrame(rows, "file_name string, line_pos bigint, line binary")
+    tables = dict(base)
+    for n in LINE_TABLES:
+        staged = stage_release_lines(lines, n)
+        tables[n] = SourceTable(n, type_staged(staged, SPECS[n], ["line_pos"]), staged)
+    tables["log_faixa_uf"] = SourceTable(
+        "log_faixa_uf", spark.createDataFrame([("SP", "01000000", "19999999")], SPECS["log_faixa_uf"].struct)
+    )
+    tables["ect_pais"] = SourceTable(
+        "ect_pais", spark.createDataFrame([("BR", "BRA", "Brasil", "Brazil", "Bresil", "BR")], SPECS["ect_pais"].struct)
+    )
+    return Release(tables)
+
+
+def test_all_tables_publish_when_clean(spark, publisher):
+    result = loads.load_release(spark, _full_release(spark, b"331@1@99@A"), publisher, loads.TableSet.ALL_TABLES)
+    assert result.published
+    assert len(publisher.published_tables()) == 17
+
+
+def test_short_raw_line_blocks_publishing(spark, publisher):
+    result = loads.load_release(spark, _full_release(spark, b"331@1@99"), publisher, loads.TableSet.ALL_TABLES)
+    assert not result.published
+    assert publisher.published_tables() == []
