@@ -73,11 +73,14 @@ def load_release(
     table_set: TableSet = TableSet.UNIFIED_CEP_ONLY,
     naming: Naming = None,
     on_stage: Callable[[str], None] | None = None,
+    allow_empty: bool = False,
 ) -> LoadResult:
     """Load ``release`` and publish it if no integrity check finds anything.
 
     ``on_stage`` is called with each stage name as it starts (for progress
-    reporting).  On any finding nothing visible changes.
+    reporting).  On any finding nothing visible changes.  A source table with
+    no rows also blocks publishing (an empty file usually means a broken
+    delivery) unless ``allow_empty`` is set.
     """
 
     def stage(name: str) -> None:
@@ -130,7 +133,10 @@ def load_release(
     raw_clean = all(int(v) == 0 for o in raw_faults for v in o.get.values())
     written_unified = publisher.written(release_id, physical[UNIFIED], SPECS[UNIFIED].column_names)
     gate = Release(written | {UNIFIED: SourceTable(UNIFIED, written_unified)})
-    clean = raw_clean and checks.gate_findings(gate).isEmpty()
+    empty = [n for n, count in rows.items() if n != UNIFIED and count == 0]
+    if empty:
+        log.warning("release %s: empty tables %s", release_id, ", ".join(empty))
+    clean = raw_clean and (allow_empty or not empty) and checks.gate_findings(gate).isEmpty()
 
     if clean:
         stage("switch")

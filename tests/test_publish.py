@@ -118,3 +118,12 @@ def test_short_raw_line_blocks_publishing(spark, publisher):
     result = loads.load_release(spark, _full_release(spark, b"331@1@99"), publisher, loads.TableSet.ALL_TABLES)
     assert not result.published
     assert publisher.published_tables() == []
+
+
+def test_empty_source_table_blocks_unless_allowed(spark, publisher):
+    from postal_spark.release import Release, SourceTable
+
+    base = golden_release(spark)
+    empty = Release(dict(base) | {"log_cpc": SourceTable("log_cpc", base["log_cpc"].typed.filter("false"))})
+    assert not loads.load_release(spark, empty, publisher).published
+    assert loads.load_release(spark, empty, publisher, allow_empty=True).published
