@@ -4,9 +4,10 @@ A shuffle join sends every row of a key to one task, so a key holding a third
 of the rows would make one task do a third of the work.  Here the hot keys
 are found first by a pre-aggregated count of the key column (map-side
 combined, so the count itself does not skew; at most 1/fraction keys
-qualify).  Rows of the big side with a hot key get a random salt in
-[0, salts); the other side's rows for hot keys are replicated once per salt,
-which adds at most salts x (1/fraction) x rows-per-key rows.  The join then
+qualify).  Rows of the big side with a hot key get a salt in [0, salts)
+taken from a hash of the row, so recomputed tasks salt rows the same way; the
+other side's rows for hot keys are replicated once per salt, which adds at
+most salts x (1/fraction) x rows-per-key rows.  The join then
 runs on (key, salt), so a hot key is spread over ``salts`` tasks, and the big
 side is read once.  Adaptive skew splitting and broadcast conversion stay on
 as well; when the other side is small it is simply broadcast.
@@ -61,9 +62,12 @@ def salted_join(
         keys.select(F.col(keys.columns[0]).alias("_hot_key")).withColumn("_is_hot", F.lit(True))
     )
     flagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
+    # The salt is a hash of the row itself, not a random number, so a recomputed
+    # task (after a lost executor) assigns every row the same salt again.
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in left.columns])
     salted_left = flagged.withColumn(
         SALT,
-        F.when(F.col("_is_hot"), F.floor(F.rand(seed) * F.lit(salts)).cast("int")).otherwise(F.lit(0)),
+        F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)),
     ).drop("_hot_key", "_is_hot")
     right_flagged = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
     salted_right = right_flagged.withColumn(
