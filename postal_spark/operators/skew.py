@@ -49,13 +49,17 @@ def salted_join(
     salts: int = DEFAULT_SALTS,
     seed: int = 7,
     hot: DataFrame | None = None,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys salted.
 
     ``left`` is the big side (inner or left join); ``right`` should hold few
     rows per key, such as a dimension table.  ``hot`` may pass hot keys found
     on a base table (one column); by default they are found on ``left``.
-    Output columns are left's then right's, without the salt.
+    ``salt_by`` names the left columns hashed into the salt (all by default);
+    pick columns that vary within a hot key and are read anyway, so column
+    pruning still reaches the scan.  Output columns are left's then right's,
+    without the salt.
     """
     keys = hot if hot is not None else hot_keys(left, left_key, fraction)
     hot = F.broadcast(
@@ -64,7 +68,7 @@ def salted_join(
     flagged = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")
     # The salt is a hash of the row itself, not a random number, so a recomputed
     # task (after a lost executor) assigns every row the same salt again.
-    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in left.columns])
+    row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in (salt_by or left.columns)])
     salted_left = flagged.withColumn(
         SALT,
         F.when(F.col("_is_hot"), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0)),

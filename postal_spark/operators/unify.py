@@ -73,8 +73,10 @@ def street_ceps(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     # One municipality may hold a large share of the streets (and of their
     # neighbourhoods), so both dimension joins salt their hot keys.
     hot_loc, hot_bai = hot_keys(streets, "loc_nu"), hot_keys(streets, "bai_nu_ini")
-    joined = salted_join(streets, loc, "loc_nu", "_l_nu", hot=hot_loc)
-    joined = salted_join(joined, _neighbourhood_names(neighbourhoods), "bai_nu_ini", "_b_nu", hot=hot_bai)
+    joined = salted_join(streets, loc, "loc_nu", "_l_nu", hot=hot_loc, salt_by=["cep"])
+    joined = salted_join(
+        joined, _neighbourhood_names(neighbourhoods), "bai_nu_ini", "_b_nu", hot=hot_bai, salt_by=["cep"]
+    )
     name = street_name(F.col("tlo_tx"), F.col("log_no"), F.col("log_sta_tlo"))
     return joined.select(
         *_unified("cep", logradouro=name, bairro="_b_no", municipio="_l_no", code="_l_mun", uf="ufe_sg")
@@ -122,8 +124,10 @@ def large_user_ceps(
     """One row per large user with a matching neighbourhood and locality."""
     mun = municipalities if municipalities is not None else _municipalities(localities)
     hot_loc, hot_bai = hot_keys(users, "loc_nu"), hot_keys(users, "bai_nu")
-    joined = salted_join(users, mun, "loc_nu", "_m_nu", hot=hot_loc)
-    joined = salted_join(joined, _neighbourhood_names(neighbourhoods), "bai_nu", "_b_nu", hot=hot_bai)
+    joined = salted_join(users, mun, "loc_nu", "_m_nu", hot=hot_loc, salt_by=["cep"])
+    joined = salted_join(
+        joined, _neighbourhood_names(neighbourhoods), "bai_nu", "_b_nu", hot=hot_bai, salt_by=["cep"]
+    )
     joined = _with_split(joined, "gru_endereco")
     return joined.select(
         *_unified("cep", "_street", "_complement", "_b_no", "_m_no", "_m_code", "ufe_sg", "gru_no")
