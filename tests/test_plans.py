@@ -42,3 +42,12 @@ def test_street_branch_reads_only_needed_columns(spark, sf001):
     assert scans
     for line in scans:
         assert "log_complemento" not in line and "log_no_abrev" not in line and "bai_nu_fim" not in line
+
+
+def test_large_user_and_lookup_scans_are_pruned(spark, sf001):
+    plan = _plan(unification.large_user_ceps(spark, sf001))
+    users = [line for line in plan.splitlines() if "log_grande_usuario.parquet" in line]
+    assert users and all("gru_no_abrev" not in line and "log_nu" not in line for line in users)
+    plan = _plan(lookups.lookup_misses(spark, sf001))
+    scans = [line for line in plan.splitlines() if "cep_lookups.parquet" in line]
+    assert scans and all("received_at" not in line and "channel" not in line for line in scans)
