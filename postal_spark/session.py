@@ -62,10 +62,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The configured checkpoint folder, or a new local one when none is set."""
+    """The configured checkpoint folder, or a new temporary one for a local session without any.
+
+    A cluster session without a configured folder is an error: its executors could
+    not read a folder that exists on one machine only.
+    """
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postal-ckpt-"))
         return checkpoint_dir(spark)
 
