@@ -126,3 +126,24 @@ def windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     row = row_of(first)
     at = np.flatnonzero(row[:n] == row[width - 1 :])
     return mix(total[at]), at
+
+
+def with_text_column(df, text_col: str, name: str, kind, compute, keep: list[str] | None = None):
+    """Add column ``name`` of Spark type ``kind``, computed by ``compute`` from slices of whole texts.
+
+    ``compute`` takes an Arrow string array and returns an Arrow array of that type.
+    ``keep`` names the columns to pass on (all by default); a column called ``name``
+    is replaced.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    kept = [c for c in (df.columns if keep is None else keep) if c != name]
+    source = df.select(*kept, F.col(text_col).alias("_text_"))
+    schema = T.StructType([*(source.schema[c] for c in kept), T.StructField(name, kind)])
+
+    def run(batches):
+        for part in slices(batches, "_text_"):
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], compute(part.columns[-1])], names=[*kept, name])
+
+    return source.mapInArrow(run, schema)
