@@ -87,6 +87,13 @@ class SpanHasher:
         span = (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
         return mix(span + (ends - starts).astype(np.uint64))
 
+    def rolling(self, width: int) -> np.ndarray:
+        """The hash of every span of ``width`` bytes; empty if there are fewer."""
+        n = len(self._sums) - width
+        if n <= 0:
+            return np.zeros(0, np.uint64)
+        return mix((self._sums[width:] - self._sums[:n]) * self._inverses[:n] + np.uint64(width))
+
 
 def spans(keep: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Maximal runs of True that do not cross rows: starts, ends, and each row's first run."""
@@ -128,10 +135,11 @@ def windows(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     return mix(total[at]), at
 
 
-def with_text_column(df, text_col: str, name: str, kind, compute, keep: list[str] | None = None):
+def with_text_column(df, text_col: str, name: str, kind, compute, keep: list[str] | None = None, uses: tuple[str, ...] = ()):
     """Add column ``name`` of Spark type ``kind``, computed by ``compute`` from slices of whole texts.
 
-    ``compute`` takes an Arrow string array and returns an Arrow array of that type.
+    ``compute`` takes an Arrow string array, and one array for each column in ``uses``,
+    and returns an Arrow array of that type.
     ``keep`` names the columns to pass on (all by default); a column called ``name``
     is replaced.
     """
@@ -139,11 +147,13 @@ def with_text_column(df, text_col: str, name: str, kind, compute, keep: list[str
     from pyspark.sql import types as T
 
     kept = [c for c in (df.columns if keep is None else keep) if c != name]
-    source = df.select(*kept, F.col(text_col).alias("_text_"))
+    used = [F.col(c).alias(f"_used_{i}_") for i, c in enumerate(uses)]
+    source = df.select(*kept, F.col(text_col).alias("_text_"), *used)
+    n = len(kept)
     schema = T.StructType([*(source.schema[c] for c in kept), T.StructField(name, kind)])
 
     def run(batches):
         for part in slices(batches, "_text_"):
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], compute(part.columns[-1])], names=[*kept, name])
+            yield pa.RecordBatch.from_arrays([*part.columns[:n], compute(*part.columns[n:])], names=[*kept, name])
 
     return source.mapInArrow(run, schema)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postal_spark.llm import near_dedup, packing, quality_rules, repeats
 from postal_spark.llm.exact_dedup import DigestIndex
 from postal_spark.llm.sharding import assign_shards
 from postal_spark.session import ensure_checkpoint_dir, scratch_path
@@ -18,6 +20,48 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_tokenizer() -> str:
+    """The content of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    with open(_tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that people marked as good."""
+    return spark.read.parquet(f"{folder}/labels.parquet").filter("quality = 1").select("doc_id")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    found = repeats.remove_repeats(_documents(spark, folder), keep=["doc_id"])
+    r = F.col("repeats")
+    return found.select("doc_id", r["n_bytes"], r["n_removed"], r["n_spans"], F.sha2(r["rest"], 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's pieces in token sequences of 2048."""
+    pieces = packing.token_pieces(_documents(spark, folder), byte_bpe_tokenizer(), ["doc_id"])
+    checked = pieces.select("doc_id", "piece", F.col("start").cast("bigint"), F.col("length").cast("bigint"), F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(checked)
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    docs = _documents(spark, folder)
+    judged = quality_rules.judge(docs, quality_rules.fit(docs, trusted_ids(spark, folder)), keep=["doc_id"])
+    q = F.col("quality")
+    return judged.select("doc_id", *(q[m] for m in quality_rules.MEASURES), q["base_failed"], q["kept"], q["score"])
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dedup.classes(_documents(spark, folder))
+
+
 def new_digest_index(spark: SparkSession) -> DigestIndex:
     """An empty digest index in the shared scratch folder."""
     ensure_checkpoint_dir(spark)
