@@ -7,9 +7,9 @@
    counting equal 4-bit groups, less those that agree by chance, and pairs that may
    reach the limit are confirmed on their full sets.
 4. First every node of a bucket is compared with the bucket's smallest node.  Nodes
-   that this leaves in another component than the rest of a bucket are then compared
-   with all of the bucket, so no link between components is missed, and a bucket of
-   many near copies costs one comparison each instead of all pairs.
+   that this leaves apart meet a few more members, and those still apart then meet
+   every member of other components.  So no link between components is missed, while
+   many near copies in a bucket cost a few comparisons each instead of all pairs.
 
 At a similarity of 0.75, two documents share no band with probability 5e-6.
 """
@@ -34,6 +34,8 @@ BITS = 4
 WORDS = MINIMA * BITS // 64
 #: Lowest estimate that is confirmed: the limit less five standard deviations of the estimate.
 ESTIMATE = PERCENT / 100 - 0.2
+#: Further members of a bucket that a node meets if it has no link to the first one's component.
+PIVOTS = 2
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -60,7 +62,7 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
 
 def _set_id(shingles: np.ndarray) -> bytes:
     """128 bits that are equal for equal sets."""
-    return np.array([shingles.sum(), flat.mix(shingles).sum(), ], np.uint64).tobytes() if len(shingles) else b""
+    return np.array([shingles.sum(), flat.mix(shingles).sum()], np.uint64).tobytes() if len(shingles) else b""
 
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
@@ -161,34 +163,51 @@ def _links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> Dat
             pairs = pairs.join(signature.toDF(side, f"bits_{side}"), side)
         return pairs.filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= ESTIMATE).select("a", "b")
 
-    stars = members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    tried = stage(signed(stars), "candidates")
+    stars = members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    tried = stage(signed(_ordered(stars, "a", "b")), "candidates")
     involved = members.select("node").distinct()
     sets = stage(_full_sets(docs, nodes.join(involved, "node", "left_semi"), id_col, text_col), "shingle-sets")
     first = stage(components(_confirmed(tried, sets)), "components")
 
-    # Members that are not in the component of their bucket's pivot meet all of the bucket.
-    root = lambda name: first.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-    placed = members.select("band", "node", "pivot").join(root("node"), "node", "left").join(root("pivot"), "pivot", "left")
-    placed = placed.select(
-        "band", "node", "pivot", F.coalesce("node_root", "node").alias("root"), F.coalesce("pivot_root", "pivot").alias("pivot_root")
+    # Members apart from the bucket's pivot meet a few other members, then all that are still apart from them.
+    mixed = _mixed_buckets(members, first)
+    chosen = mixed.groupBy("band").agg(
+        F.array(*(F.min_by("node", F.xxhash64("node", "band", F.lit(k))) for k in range(PIVOTS))).alias("others")
     )
-    left_out = placed.filter("root <> pivot_root")
-    mixed = placed.join(left_out.select("band").distinct(), "band", "left_semi").join(signature, "node")
-    mixed = stage(mixed, "mixed-buckets")
+    met = mixed.filter("root <> pivot_root").join(chosen, "band").select("node", F.explode("others").alias("other"))
+    met = _ordered(met.filter("node <> other"), "node", "other").join(tried, ["a", "b"], "left_anti")
+    met = stage(signed(met), "candidates")
+    second = stage(_joined(_confirmed(met, sets), first), "components")
+
+    mixed = stage(_mixed_buckets(members, second).join(signature, "node"), "mixed-buckets")
     apart = mixed.filter("root <> pivot_root").select("band", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "low_bits")))
     alike = estimated_similarity(F.col("low_bits_a"), F.col("low_bits")) >= ESTIMATE
-    rest = (
-        apart.join(mixed, "band")
-        .filter((F.col("root_a") != F.col("root")) & alike)
-        .select(F.greatest("node_a", "node").alias("a"), F.least("node_a", "node").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    rest = apart.join(mixed, "band").filter((F.col("root_a") != F.col("root")) & alike)
+    rest = _ordered(rest, "node_a", "node").join(tried.unionByName(met), ["a", "b"], "left_anti")
+    return _joined(_confirmed(rest, sets), second)
+
+
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
+
+
+def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their component and their pivot's, of the buckets that hold more than one component."""
+    for side in ("node", "pivot"):
+        found = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_found"))
+        members = members.join(found, side, "left")
+    placed = members.select(
+        "band", "node", F.coalesce("node_found", "node").alias("root"), F.coalesce("pivot_found", "pivot").alias("pivot_root")
     )
-    more = stage(_confirmed(rest, sets), "links")
-    if more.isEmpty():
-        return first
-    return components(more.unionByName(first.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    return placed.join(placed.filter("root <> pivot_root").select("band").distinct(), "band", "left_semi")
+
+
+def _joined(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """Components after more links between the nodes of known components."""
+    links = stage(links, "links")
+    if links.isEmpty():
+        return roots
+    return components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 
 def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
