@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postal_spark.llm import near_dedup, packing, quality_rules, repeats
+from postal_spark.llm import language, near_dedup, packing, pieces, quality_model, quality_rules, repeats
 from postal_spark.llm.exact_dedup import DigestIndex
+from postal_spark.llm.scale import stage
 from postal_spark.llm.sharding import assign_shards
 from postal_spark.session import ensure_checkpoint_dir, scratch_path
 
@@ -57,6 +58,38 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *(q[m] for m in quality_rules.MEASURES), q["base_failed"], q["kept"], q["score"])
 
 
+def _part(parts: int) -> Column:
+    """A fixed part of the documents, by a checksum of their id."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out of learning."""
+    measured = stage(quality_model.measure_texts(_documents(spark, folder), keep=["doc_id"]), "measures")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(_part(4) != 2)
+    scored = quality_model.score(measured, quality_model.fit_on_labels(measured, labels, "doc_id", "quality"))
+    return scored.select("doc_id", (_part(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out of the profiles."""
+    docs = _documents(spark, folder)
+    profiles = language.learn_profiles(docs.filter(_part(3) != 1))
+    found = language.identify(docs, profiles, keep=["doc_id"])
+    return found.select("doc_id", (_part(3) == 1).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and checksums of every document's SentencePiece ids and of the text they decode to."""
+    with open(_tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    encoded = pieces.encode(_documents(spark, folder), model, keep=["doc_id"]).select(
+        "doc_id", "pieces.n_tokens", F.sha2("pieces.ids", 256).alias("ids_sha256"), "pieces.ids"
+    )
+    decoded = pieces.decode(encoded, model, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.classes(_documents(spark, folder))
