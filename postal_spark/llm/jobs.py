@@ -39,8 +39,8 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     found = repeats.remove_repeats(_documents(spark, folder), keep=["doc_id"])
-    r = F.col("repeats")
-    return found.select("doc_id", r["n_bytes"], r["n_removed"], r["n_spans"], F.sha2(r["rest"], 256).alias("kept_sha256"))
+    counts = (f"repeats.{c}" for c in ("n_bytes", "n_removed", "n_spans"))
+    return found.select("doc_id", *counts, F.sha2("repeats.rest", 256).alias("kept_sha256"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +54,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     docs = _documents(spark, folder)
     judged = quality_rules.judge(docs, quality_rules.fit(docs, trusted_ids(spark, folder)), keep=["doc_id"])
-    q = F.col("quality")
-    return judged.select("doc_id", *(q[m] for m in quality_rules.MEASURES), q["base_failed"], q["kept"], q["score"])
+    return judged.select("doc_id", *(f"quality.{c}" for c in (*quality_rules.MEASURES, "base_failed", "kept", "score")))
 
 
 def _part(parts: int) -> Column:
