@@ -6,10 +6,10 @@
 3. Nodes that share a band key are candidates.  Their similarity is estimated by
    counting equal 4-bit groups, less those that agree by chance, and pairs that may
    reach the limit are confirmed on their full sets.
-4. First every node of a bucket is compared with the bucket's smallest node.  Nodes
-   that this leaves apart meet a few more members, and those still apart then meet
-   every member of other components.  So no link between components is missed, while
-   many near copies in a bucket cost a few comparisons each instead of all pairs.
+4. First every node of a bucket is compared with the bucket's smallest node, the pivot.
+   Nodes that this leaves apart meet a few more members, and those still apart then
+   meet the whole component of the pivot and each other.  So no link between components
+   is missed, while many near copies in a bucket cost a few comparisons each.
 
 At a similarity of 0.75, two documents share no band with probability 5e-6.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from postal_spark.llm import flat
 from postal_spark.llm.components import components
-from postal_spark.llm.scale import ROW, number_rows, spread_join, stage
+from postal_spark.llm.scale import ROW, number_rows, settle, spread_join, stage
 
 SHINGLE = 5
 PERCENT = 75
@@ -126,10 +126,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets reach the limit."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.filter(100 * shared >= PERCENT * union).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").filter(_similar("set_a", "set_b")).select("a", "b")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -179,12 +176,26 @@ def _links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> Dat
     met = stage(signed(met), "candidates")
     second = stage(_joined(_confirmed(met, sets), first), "components")
 
-    mixed = stage(_mixed_buckets(members, second).join(signature, "node"), "mixed-buckets")
-    apart = mixed.filter("root <> pivot_root").select("band", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "low_bits")))
-    alike = estimated_similarity(F.col("low_bits_a"), F.col("low_bits")) >= ESTIMATE
-    rest = apart.join(mixed, "band").filter((F.col("root_a") != F.col("root")) & alike)
-    rest = _ordered(rest, "node_a", "node").join(tried.unionByName(met), ["a", "b"], "left_anti")
-    return _joined(_confirmed(rest, sets), second)
+    mixed = _mixed_buckets(members, second).filter("root <> pivot_root").join(signature, "node")
+    apart = stage(mixed, "apart")
+    # Each against the whole component of the pivot; only confirmed links leave the join.
+    full = sets.join(signature, "node")
+    one = apart.select("node", "pivot_root").distinct().join(full, "node")
+    others = second.join(full, "node").select("root", *(F.col(c).alias(f"{c}_b") for c in ("node", "shingles", "low_bits")))
+    alike = estimated_similarity(F.col("low_bits"), F.col("low_bits_b")) >= ESTIMATE
+    linked = (F.col("pivot_root") == F.col("root")) & alike & _similar("shingles", "shingles_b")
+    to_pivot = one.join(others, linked).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    # And those of one bucket that belong to neither with each other.
+    again = apart.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "low_bits")))
+    rest = apart.join(again, "band").filter((F.col("node") > F.col("node_b")) & (F.col("root") != F.col("root_b")) & alike)
+    rest = _ordered(rest, "node", "node_b").join(tried.unionByName(met), ["a", "b"], "left_anti")
+    return _joined(_confirmed(rest, sets).unionByName(to_pivot), second)
+
+
+def _similar(one: str, other: str) -> Column:
+    """Whether two full sets reach the limit: shared over union, written with a single intersection."""
+    shared = F.size(F.array_intersect(one, other))
+    return (100 + PERCENT) * shared >= PERCENT * (F.size(one) + F.size(other))
 
 
 def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -231,7 +242,7 @@ def classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         .select("set_id", "node", "size", "first", "one.*"),
         "shingle-groups",
     )
-    linked = stage(_links(docs, nodes, id_col, text_col), "classes")
+    linked = settle(lambda: _links(docs, nodes, id_col, text_col), "classes")
     rooted = nodes.select("node", "set_id", "size", "first").join(linked, "node", "left")
     rooted = stage(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
     owners = stage(rooted.groupBy("root").agg(F.min("first").alias("owner"), F.count("*").alias("n")), "owners")

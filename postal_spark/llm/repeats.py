@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postal_spark.llm import flat
-from postal_spark.llm.scale import spread_join, stage
+from postal_spark.llm.scale import settle, spread_join, stage
 
 WIDTH = 200
 ANCHOR = 32
@@ -247,7 +247,7 @@ def remove_repeats(
     """
     key: Column = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
-    spans = repeated_spans(texts).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
+    spans = settle(lambda: repeated_spans(texts), "repeated-spans").groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("_spans"))
     kept = [c for c in (docs.columns if keep is None else keep) if c != "repeats"]
     keyed = docs.withColumn("_doc", key).join(spans.withColumnRenamed("doc", "_doc").hint("shuffle_hash"), "_doc", "left")
     none = F.array().cast("array<struct<begin:int,end:int>>")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from postal_spark.session import ensure_checkpoint_dir, scratch_path
 #: Groups joined by broadcast: the largest ones. Any other group then holds under 1/HEAVY of the rows.
 HEAVY = 1000
 ROW = "_row_number_"
+#: Folders of staged copies that `settle` may delete, in the order they were written.
+_copies: list[str] = []
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -22,9 +26,22 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = scratch_path(spark, label)
     df.write.option("compression", "zstd").parquet(path)
+    _copies.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settle(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage what ``build`` returns, then delete the copies that ``build`` staged on the way."""
+    before = len(_copies)
+    result = stage(build(), label)
+    jvm = result.sparkSession._jvm
+    for path in _copies[before:-1]:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(result.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+    del _copies[before:-1]
+    return result
+
+
 def number_rows(df: DataFrame, label: str) -> DataFrame:
     """A staged copy with a unique number per row, which tells repeated rows and NULL ids apart."""
     return stage(df.withColumn(ROW, F.monotonically_increasing_id()), label)
