@@ -39,17 +39,17 @@ def _load(spark, root, table_set, naming=None, database=None, on_stage=None):
 
 def load_release(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Default load: publish only the unified table if the release passes every check."""
-    return _load(spark, root, loads.TableSet.UNIFIED_CEP_ONLY, database=database)
+    return _load(spark, root, "unified-cep-only", database=database)
 
 
 def load_release_cep_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Load keeping the six CEP source tables and the unified table published."""
-    return _load(spark, root, loads.TableSet.CEP_TABLES, database=database)
+    return _load(spark, root, "cep-tables", database=database)
 
 
 def load_release_all_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Load and publish all sixteen source tables and the unified table together."""
-    return _load(spark, root, loads.TableSet.ALL_TABLES, database=database)
+    return _load(spark, root, "all", database=database)
 
 
 def load_release_renamed(
@@ -63,7 +63,7 @@ def load_release_renamed(
         "log_localidade": "cidades",
         "cep_unificado": "enderecos_por_cep",
     }
-    return _load(spark, root, loads.TableSet.UNIFIED_CEP_ONLY, naming, database)
+    return _load(spark, root, "unified-cep-only", naming, database)
 
 
 def table_counts(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

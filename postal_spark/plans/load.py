@@ -8,7 +8,6 @@ so it is derived once.
 
 from __future__ import annotations
 
-import enum
 import logging
 import uuid
 from collections.abc import Callable
@@ -20,28 +19,19 @@ from pyspark.sql import functions as F
 from ..operators import checks, unify
 from ..release import Release, SourceTable
 from ..sources.lines import type_staged
-from ..schema import SOURCE_TABLES, SPECS, UNIFIED, cep_table_names
+from ..schema import CEP_TABLES, SOURCE_TABLES, SPECS, UNIFIED
 from .naming import Naming, physical_names
 from .publish import CatalogPublisher, new_release_id
 
 
-class TableSet(enum.Enum):
-    """Which tables a load keeps published."""
-
-    UNIFIED_CEP_ONLY = "unified-cep-only"
-    CEP_TABLES = "cep-tables"
-    ALL_TABLES = "all"
-
-    def to_load(self) -> list[str]:
-        if self is TableSet.ALL_TABLES:
-            return [t.name for t in SOURCE_TABLES] + [UNIFIED]
-        return cep_table_names()
-
-    def to_keep(self) -> list[str]:
-        if self is TableSet.UNIFIED_CEP_ONLY:
-            return [UNIFIED]
-        return self.to_load()
+_EVERY_TABLE = (*(t.name for t in SOURCE_TABLES), UNIFIED)
 
+#: What each option loads, and what of it stays published.
+TABLE_SETS = {
+    "unified-cep-only": (CEP_TABLES, (UNIFIED,)),
+    "cep-tables": (CEP_TABLES, CEP_TABLES),
+    "all": (_EVERY_TABLE, _EVERY_TABLE),
+}
 
 STAGES = ("resolve", "write", "check", "switch", "done")
 
@@ -70,17 +60,14 @@ def load_release(
     spark: SparkSession,
     release: Release,
     publisher: CatalogPublisher,
-    table_set: TableSet = TableSet.UNIFIED_CEP_ONLY,
+    table_set: str = "unified-cep-only",
     naming: Naming = None,
     on_stage: Callable[[str], None] | None = None,
-    allow_empty: bool = False,
 ) -> LoadResult:
     """Load ``release`` and publish it if no integrity check finds anything.
 
     ``on_stage`` is called with each stage name as it starts (for progress
-    reporting).  On any finding nothing visible changes.  A source table with
-    no rows also blocks publishing (an empty file usually means a broken
-    delivery) unless ``allow_empty`` is set.
+    reporting).  On any finding nothing visible changes.
     """
 
     def stage(name: str) -> None:
@@ -88,7 +75,7 @@ def load_release(
             on_stage(name)
 
     stage("resolve")
-    names = table_set.to_load()
+    names, kept = TABLE_SETS[table_set]
     physical = physical_names(naming, names)
     missing = [n for n in names if n != UNIFIED and n not in release]
     if missing:
@@ -133,14 +120,13 @@ def load_release(
     raw_clean = all(int(v) == 0 for o in raw_faults for v in o.get.values())
     written_unified = publisher.written(release_id, physical[UNIFIED], SPECS[UNIFIED].column_names)
     gate = Release(written | {UNIFIED: SourceTable(UNIFIED, written_unified)})
-    empty = [n for n, count in rows.items() if n != UNIFIED and count == 0]
-    if empty:
-        log.warning("release %s: empty tables %s", release_id, ", ".join(empty))
-    clean = raw_clean and (allow_empty or not empty) and checks.gate_findings(gate).isEmpty()
+    for name in (n for n, count in rows.items() if count == 0):
+        log.warning("release %s: table %s is empty", release_id, name)
+    clean = raw_clean and checks.gate_findings(gate).isEmpty()
 
     if clean:
         stage("switch")
-        publisher.switch(release_id, physical, keep=table_set.to_keep())
+        publisher.switch(release_id, physical, keep=kept)
     stage("done")
     ordered = {n: rows[n] for n in names}
     return LoadResult(release_id, clean, ordered, physical, replaced, branch_rows)
@@ -213,7 +199,7 @@ def load_release_jdbc(
     spark: SparkSession,
     release: Release,
     publisher,
-    table_set: TableSet = TableSet.UNIFIED_CEP_ONLY,
+    table_set: str = "unified-cep-only",
     naming: Naming = None,
 ) -> LoadResult:
     """Load a release into a SQL database: gate on the checks, then one transaction.
@@ -223,7 +209,7 @@ def load_release_jdbc(
     the source tables are dropped after the commit.  On a finding or a
     rejected row the database keeps its previous rows.
     """
-    names = table_set.to_load()
+    names, kept = TABLE_SETS[table_set]
     physical = physical_names(naming, names)
     publisher.create_missing(physical)
     unified = unify.unified_ceps(release)
@@ -233,7 +219,7 @@ def load_release_jdbc(
     committed = False
     if checks.gate_findings(gate).isEmpty():
         tables = {n: (unified if n == UNIFIED else release.df(n)) for n in names}
-        drop = [n for n in names if n not in table_set.to_keep()]
+        drop = [n for n in names if n not in kept]
         committed = publisher.replace(tables, physical, drop_after=drop)
     counts = publisher.row_counts([physical[n] for n in names])
     rows = {n: counts[physical[n]] for n in names}

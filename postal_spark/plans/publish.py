@@ -2,10 +2,10 @@
 
 Every table is stored once per release, as a ``release_id`` partition of a
 storage table ``<name>__releases``.  Readers use a view ``<name>`` that keeps
-only the partition named by a one-row view ``current_release``.  Publishing
-a release writes all its partitions first; one ``CREATE OR REPLACE VIEW`` of
-the pointer then switches every table at once, so a reader sees one release
-or the other, never a mix.  A failed or stopped load leaves only a partition
+only the partition that the view ``current_release`` names for this table.
+Publishing a release writes all its partitions first; one ``CREATE OR REPLACE
+VIEW`` of that map then switches every table at once, including which tables
+are published at all, so a reader sees one release or the other, never a mix.  A failed or stopped load leaves only a partition
 that no pointer names, which stays invisible; the previous release stays
 in place for readers that are still running.
 """
@@ -36,6 +36,7 @@ class CatalogPublisher:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
+        self._stored: set[str] = set()
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
@@ -51,18 +52,18 @@ class CatalogPublisher:
     def current_release(self) -> str | None:
         if not self.exists(POINTER):
             return None
-        row = self.spark.table(self._q(POINTER)).first()
+        row = self.spark.table(self._q(POINTER)).select("release_id").first()
         return row[0] if row else None
 
     def published_tables(self) -> list[str]:
         """Physical names of the tables currently published by this publisher."""
-        rows = self.spark.sql(f"SHOW VIEWS IN `{self.database}`").collect()
-        views = {r["viewName"] for r in rows if not r["isTemporary"]}
-        return sorted(v for v in views if v != POINTER and self.exists(v + STORAGE_SUFFIX))
+        if not self.exists(POINTER):
+            return []
+        return sorted(r["table_name"] for r in self.spark.table(self._q(POINTER)).collect())
 
     def visible_rows(self, physical: str) -> int:
         """Rows readers see now in a published table (0 when not published)."""
-        if not self.exists(physical) or not self.exists(physical + STORAGE_SUFFIX):
+        if physical not in self.published_tables():
             return 0
         return self.spark.table(self._q(physical)).count()
 
@@ -72,6 +73,7 @@ class CatalogPublisher:
         Rows are counted while writing (no second pass).  The partition is not
         visible until the pointer names this release.
         """
+        self._stored.add(physical)
         obs = Observation(f"rows_{physical}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         (
@@ -95,7 +97,8 @@ class CatalogPublisher:
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self._q(physical)} AS SELECT {cols} FROM "
-            f"{self.storage(physical)} WHERE release_id = (SELECT release_id FROM {self._q(POINTER)})"
+            f"{self.storage(physical)} WHERE release_id = "
+            f"(SELECT max(release_id) FROM {self._q(POINTER)} WHERE table_name = '{physical}')"
         )
 
     def switch(
@@ -106,23 +109,27 @@ class CatalogPublisher:
     ) -> None:
         """Make ``release_id`` the visible release of the given tables, at once.
 
-        ``tables`` maps logical to physical names of the release.  Views of
-        tables to keep are defined (they read through the pointer), the pointer
-        is switched in one statement, then views of this publisher that the
-        new release does not keep are withdrawn.
+        ``tables`` maps logical to physical names of the release.  Views of the
+        tables to keep are defined first; they show nothing new until the map of
+        published tables is replaced, in one statement.  Only then are views that
+        lost their place in the map dropped, and the storage of tables that this
+        publisher wrote but does not keep.
         """
-        kept = set(keep) if keep is not None else set(tables)
+        kept = {tables[n]: n for n in (keep if keep is not None else tables)}
+        before = self.published_tables()
         if not self.exists(POINTER):
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self._q(POINTER)} AS SELECT CAST(NULL AS STRING) AS release_id"
-            )
-        for logical, physical in tables.items():
-            if logical in kept:
-                self._define_view(physical, SPECS[logical].column_names)
+            self._point({})
+        for physical, logical in kept.items():
+            self._define_view(physical, SPECS[logical].column_names)
+        self._point(dict.fromkeys(kept, release_id))
+        for physical in {*before, *tables.values()} - kept.keys():
+            self.spark.sql(f"DROP VIEW IF EXISTS {self._q(physical)}")
+            if physical in self._stored:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.storage(physical)}")
+
+    def _point(self, releases: Mapping[str, str]) -> None:
+        rows = ", ".join(f"('{name}', '{release}')" for name, release in releases.items())
+        chosen = f"VALUES {rows}" if rows else "SELECT '' , '' WHERE false"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._q(POINTER)} AS SELECT '{release_id}' AS release_id"
+            f"CREATE OR REPLACE VIEW {self._q(POINTER)} (table_name, release_id) AS {chosen}"
         )
-        keep_physical = {tables[n] for n in kept}
-        for view in self.published_tables():
-            if view not in keep_physical:
-                self.spark.sql(f"DROP VIEW IF EXISTS {self._q(view)}")

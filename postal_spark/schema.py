@@ -394,16 +394,15 @@ def file_name_of(table: str) -> str:
     return f"{table.upper()}.TXT"
 
 
-def cep_table_names() -> list[str]:
-    """Tables with a column named ``cep`` plus every table they reference."""
-    names: list[str] = []
-    needed: set[str] = set()
-    for spec in reversed(ALL_TABLES):
-        if "cep" in spec.column_names or spec.name in needed:
-            needed.update(fk.parent for fk in spec.foreign_keys)
-            names.append(spec.name)
-    ordered = [t.name for t in ALL_TABLES if t.name in names]
-    return ordered
-
+# The tables that addresses by CEP are made of, and the unified table itself.
+CEP_TABLES = (
+    "log_localidade",
+    "log_bairro",
+    "log_logradouro",
+    "log_cpc",
+    "log_grande_usuario",
+    "log_unid_oper",
+    UNIFIED,
+)
 
 UNIFIED_COLUMNS = CEP_UNIFICADO.column_names

@@ -8,7 +8,7 @@ Layout under one folder: ``<table>.parquet`` for the typed tables and
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ..release import Release, SourceTable
 from ..schema import LINE_TABLES, SOURCE_TABLES, TYPED_TABLES, file_name_of
@@ -54,3 +54,11 @@ def check_staged_presence(spark: SparkSession, root: str) -> None:
                 raise MissingReleaseFile(f"release table not found: {base}/{spec.name}.parquet") from exc
         elif file_name_of(spec.name) not in present:
             raise MissingReleaseFile(f"release file not found: {file_name_of(spec.name)}")
+
+
+def parquet_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A Parquet folder that may not have been written yet; any other failure is raised."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(ddl).parquet(path)
+    return spark.createDataFrame([], ddl)

@@ -1,10 +1,10 @@
 """Loading releases as they land in a folder.
 
-The landing folder's file listing is read as a stream (file names and times
-only; contents are read by the load itself).  Each micro-batch looks at the
-release folders it touched, in order of first arrival; a folder whose
-sixteen tables are all present and that is not yet in the progress table is
-loaded and published (if it passes the checks), then recorded.  The stream
+A release is complete when its folder holds the empty file ``COMPLETE``, which
+whoever delivers it writes last; files alone cannot tell, since a table may come
+in any number of shards.  These markers are read as a stream.  Each micro-batch
+takes the release folders they complete in order of arrival; a folder that is
+not yet in the progress table is loaded and published (if it passes the checks), then recorded.  The stream
 checkpoint plus the progress table make a restart resume after the last
 handled release without loading any twice.
 """
@@ -17,19 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.load import TableSet, load_release
+from ..plans.load import load_release
 from ..plans.publish import CatalogPublisher
-from ..sources.text import MissingReleaseFile, resolve_release_dir, scan_release
+from ..sources.staged import parquet_or_empty
+from ..sources.text import scan_release
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+MARKER = "COMPLETE"
 PROGRESS_DDL = "folder string, release_id string, published boolean, handled_at timestamp"
 
 
 def _handled(spark: SparkSession, progress: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.schema(PROGRESS_DDL).parquet(progress).select("folder").collect()}
-    except Exception:
-        return set()
+    return {r[0] for r in parquet_or_empty(spark, progress, PROGRESS_DDL).select("folder").collect()}
 
 
 def start_load_on_arrival(
@@ -38,13 +37,14 @@ def start_load_on_arrival(
     publisher: CatalogPublisher,
     checkpoint: str,
     progress: str,
-    table_set: TableSet = TableSet.UNIFIED_CEP_ONLY,
+    table_set: str = "unified-cep-only",
 ) -> StreamingQuery:
     base = landing.rstrip("/")
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_DDL)
         .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", MARKER)
         .load(base)
         .select("path", "modificationTime")
     )
@@ -62,10 +62,6 @@ def start_load_on_arrival(
             folder = row["folder"]
             if not folder or folder in done:
                 continue
-            try:
-                resolve_release_dir(spark, folder)
-            except MissingReleaseFile:
-                continue
             result = load_release(spark, scan_release(spark, folder), publisher, table_set)
             spark.createDataFrame(
                 [(folder, result.release_id, result.published)], "folder string, release_id string, published boolean"

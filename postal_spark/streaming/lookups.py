@@ -1,11 +1,9 @@
 """Streaming lookup jobs over an incoming stream of CEP lookups.
 
 The unified table is a static side input.  Each job checkpoints its progress
-in the given folder, so a stop and restart neither loses nor repeats output:
-file sinks commit through their own log, and aggregates go to an idempotent
-changelog (see ``changelog``).  Repeated deliveries of a lookup are identical
-rows, so they are dropped with state that the request-time watermark
-expires; the watermark delay covers the largest lateness of a lookup.
+in the given folder and writes each micro-batch to a folder of its own, so a
+stop and restart neither loses nor repeats output.  Lookups count once, by their
+id, and however late they arrive: ids are kept instead of expiring by a watermark.
 """
 
 from __future__ import annotations
@@ -15,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.lookup import lookup_ceps_batch, unified_cep_set, with_cep
-from . import changelog
-
-MAX_LATENESS = "48 hours"
+from ..session import cut_lineage
+from ..sources.staged import parquet_or_empty
 
+LOOKUP_DDL = "lookup_id bigint, requested_at timestamp, received_at timestamp, channel string, cep_text string"
+SEEN_DDL = "lookup_id bigint, day date, batch_id bigint"
 LOOKUP_RESULT_DDL = (
     "lookup_id bigint, requested_at timestamp, cep string, found boolean, logradouro string, "
     "complemento string, bairro string, municipio string, municipio_cod_ibge bigint, uf string, "
@@ -28,8 +27,39 @@ WINDOW_DDL = "window_start timestamp, channel string, window_end timestamp, look
 MISSES_DDL = "cep string, lookups bigint, first_requested_at timestamp, last_requested_at timestamp"
 
 
-def _dedup(stream: DataFrame, lateness: str) -> DataFrame:
-    return stream.withWatermark("requested_at", lateness).dropDuplicates(["lookup_id", "requested_at"])
+def _start_once_each(stream: DataFrame, sink: str, checkpoint: str, result) -> StreamingQuery:
+    """Write ``result`` of each micro-batch's lookups that no earlier batch held, however late they are.
+
+    The ids seen are kept by day of request, so a batch is compared only with the
+    days it touches.  Every batch has its own folders, overwritten on replay.
+    """
+    seen, rows = f"{sink.rstrip('/')}/seen", f"{sink.rstrip('/')}/rows"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.dropDuplicates(["lookup_id"]).withColumn("day", F.to_date("requested_at"))
+        days = [r[0] for r in dated.select("day").distinct().collect()]
+        earlier = parquet_or_empty(batch.sparkSession, seen, SEEN_DDL)
+        earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
+        fresh = dated.join(earlier, "lookup_id", "left_anti").persist()
+        fresh.select("lookup_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}")
+        result(fresh.drop("day")).write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
+        fresh.unpersist()
+
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
+
+
+def _written(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
+    return parquet_or_empty(spark, f"{sink.rstrip('/')}/rows", f"{ddl}, batch_id bigint").drop("batch_id")
+
+
+def _known(unified: DataFrame) -> DataFrame:
+    """The distinct CEPs of the unified table, derived once before a stream starts."""
+    return cut_lineage(unified_cep_set(unified).withColumn("_hit", F.lit(1)))
+
+
+def _with_hits(lookups: DataFrame, known: DataFrame) -> DataFrame:
+    asked = with_cep(lookups).filter(F.col("cep").isNotNull() & (F.col("cep") != F.lit("")))
+    return asked.join(known, "cep", "left")
 
 
 def start_lookup_stream(
@@ -53,93 +83,63 @@ def start_lookup_stream(
 
 
 def read_lookup_stream(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        return spark.read.schema(f"{LOOKUP_RESULT_DDL}, batch_id bigint").parquet(sink).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], LOOKUP_RESULT_DDL)
+    return parquet_or_empty(spark, sink, f"{LOOKUP_RESULT_DDL}, batch_id bigint").drop("batch_id")
 
 
-def start_dedup_stream(
-    stream: DataFrame, sink: str, checkpoint: str, lateness: str = MAX_LATENESS
-) -> StreamingQuery:
-    """Emit each lookup_id once, to an append-only Parquet sink."""
-    return (
-        _dedup(stream, lateness)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start()
-    )
+def start_dedup_stream(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Write each lookup once, whenever its repeated deliveries arrive."""
+    return _start_once_each(stream, sink, checkpoint, lambda fresh: fresh)
+
+
+def read_dedup_stream(spark: SparkSession, sink: str) -> DataFrame:
+    return _written(spark, sink, LOOKUP_DDL)
 
 
 def start_windowed_counts(
-    stream: DataFrame,
-    unified: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness: str = MAX_LATENESS,
-    window: str = "1 hour",
+    stream: DataFrame, unified: DataFrame, sink: str, checkpoint: str, window: str = "1 hour"
 ) -> StreamingQuery:
-    """Hourly lookups and hits per channel by request time; late rows update their hour."""
-    q = with_cep(_dedup(stream, lateness)).filter(
-        F.col("cep").isNotNull() & (F.col("cep") != F.lit(""))
-    )
-    known = F.broadcast(unified_cep_set(unified).withColumn("_hit", F.lit(1)))
-    counts = (
-        q.join(known, "cep", "left")
-        .groupBy(F.window("requested_at", window), "channel")
-        .agg(F.count(F.lit(1)).alias("lookups"), F.count("_hit").alias("found"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            "channel",
-            F.col("window.end").alias("window_end"),
-            "lookups",
-            "found",
+    """Hourly lookups and hits per channel by request time; late rows count in their hour."""
+    known = _known(unified)
+
+    def counts(fresh: DataFrame) -> DataFrame:
+        return (
+            _with_hits(fresh, known)
+            .groupBy(F.window("requested_at", window), "channel")
+            .agg(F.count(F.lit(1)).alias("lookups"), F.count("_hit").alias("found"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "channel", "lookups", "found")
         )
-    )
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(changelog.write_batch(sink))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+
+    return _start_once_each(stream, sink, checkpoint, counts)
 
 
 def read_windowed_counts(spark: SparkSession, sink: str) -> DataFrame:
-    out = changelog.read_latest(spark, sink, ["window_start", "channel"], WINDOW_DDL)
-    return out.select("window_start", "window_end", "channel", "lookups", "found")
+    """The counts of all batches, added up per window and channel."""
+    written = _written(spark, sink, WINDOW_DDL).groupBy("window_start", "window_end", "channel")
+    return written.agg(F.sum("lookups").alias("lookups"), F.sum("found").alias("found"))
 
 
-def start_misses_stream(
-    stream: DataFrame,
-    unified: DataFrame,
-    sink: str,
-    checkpoint: str,
-    lateness: str = MAX_LATENESS,
-) -> StreamingQuery:
+def start_misses_stream(stream: DataFrame, unified: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Requested CEPs missing from the unified table, kept current as lookups arrive."""
-    q = with_cep(_dedup(stream, lateness)).filter(
-        F.col("cep").isNotNull() & (F.col("cep") != F.lit(""))
-    )
-    known = F.broadcast(unified_cep_set(unified).withColumn("_hit", F.lit(1)))
-    misses = (
-        q.join(known, "cep", "left")
-        .filter(F.col("_hit").isNull())
-        .groupBy("cep")
-        .agg(
-            F.count(F.lit(1)).alias("lookups"),
-            F.min("requested_at").alias("first_requested_at"),
-            F.max("requested_at").alias("last_requested_at"),
+    known = _known(unified)
+
+    def misses(fresh: DataFrame) -> DataFrame:
+        return (
+            _with_hits(fresh, known)
+            .filter(F.col("_hit").isNull())
+            .groupBy("cep")
+            .agg(
+                F.count(F.lit(1)).alias("lookups"),
+                F.min("requested_at").alias("first_requested_at"),
+                F.max("requested_at").alias("last_requested_at"),
+            )
         )
-    )
-    return (
-        misses.writeStream.outputMode("update")
-        .foreachBatch(changelog.write_batch(sink))
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+
+    return _start_once_each(stream, sink, checkpoint, misses)
 
 
 def read_misses(spark: SparkSession, sink: str) -> DataFrame:
-    return changelog.read_latest(spark, sink, ["cep"], MISSES_DDL)
+    return _written(spark, sink, MISSES_DDL).groupBy("cep").agg(
+        F.sum("lookups").alias("lookups"),
+        F.min("first_requested_at").alias("first_requested_at"),
+        F.max("last_requested_at").alias("last_requested_at"),
+    )

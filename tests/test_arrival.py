@@ -3,7 +3,6 @@
 import os
 import uuid
 
-from postal_spark.plans.load import TableSet
 from postal_spark.plans.publish import CatalogPublisher
 from postal_spark.schema import SOURCE_TABLES
 from postal_spark.streaming.arrival import PROGRESS_DDL, start_load_on_arrival
@@ -11,7 +10,7 @@ from postal_spark.streaming.arrival import PROGRESS_DDL, start_load_on_arrival
 from .test_publish import _full_release
 
 
-def _write_release(spark, release, folder, raw=None):
+def _write_release(spark, release, folder, raw=None, complete=True):
     """Write a release as '@'-joined Latin-1 text files under folder/Delimitado;
     ``raw`` gives file contents to write verbatim instead."""
     target = os.path.join(folder, "Delimitado")
@@ -23,6 +22,8 @@ def _write_release(spark, release, folder, raw=None):
         data = (raw or {}).get(name, "\n".join(lines).encode("latin-1"))
         with open(os.path.join(target, name), "wb") as fh:
             fh.write(data)
+    if complete:
+        open(os.path.join(folder, "COMPLETE"), "wb").close()
 
 
 def test_each_release_once_in_order(spark, tmp_path):
@@ -31,10 +32,13 @@ def test_each_release_once_in_order(spark, tmp_path):
     publisher = CatalogPublisher(spark, f"arr_{uuid.uuid4().hex[:8]}", str(tmp_path / "db"))
 
     def start():
-        return start_load_on_arrival(spark, landing, publisher, ckpt, progress, TableSet.ALL_TABLES)
+        return start_load_on_arrival(spark, landing, publisher, ckpt, progress, "all")
 
     query = start()
-    _write_release(spark, _full_release(spark, b"331@1@99@A"), os.path.join(landing, "r1"))
+    _write_release(spark, _full_release(spark, b"331@1@99@A"), os.path.join(landing, "r1"), complete=False)
+    query.processAllAvailable()
+    assert publisher.published_tables() == []
+    open(os.path.join(landing, "r1", "COMPLETE"), "wb").close()
     query.processAllAvailable()
     assert publisher.visible_rows("cep_unificado") == 11
     first = publisher.current_release()

@@ -4,6 +4,7 @@ import uuid
 
 import pytest
 
+from postal_spark.schema import SPECS
 from postal_spark.operators import unify
 from postal_spark.plans import load as loads
 from postal_spark.plans.naming import NamingError, physical_names
@@ -60,7 +61,7 @@ def test_gated_load_publishes_clean_release_and_drops_sources(spark, publisher):
 
 
 def test_cep_table_set_keeps_sources(spark, publisher):
-    result = loads.load_release(spark, golden_release(spark), publisher, loads.TableSet.CEP_TABLES)
+    result = loads.load_release(spark, golden_release(spark), publisher, "cep-tables")
     assert result.published
     assert len(publisher.published_tables()) == 7
 
@@ -109,21 +110,62 @@ def _full_release(spark, num_sec_line: bytes):
 
 
 def test_all_tables_publish_when_clean(spark, publisher):
-    result = loads.load_release(spark, _full_release(spark, b"331@1@99@A"), publisher, loads.TableSet.ALL_TABLES)
+    result = loads.load_release(spark, _full_release(spark, b"331@1@99@A"), publisher, "all")
     assert result.published
     assert len(publisher.published_tables()) == 17
 
 
 def test_short_raw_line_blocks_publishing(spark, publisher):
-    result = loads.load_release(spark, _full_release(spark, b"331@1@99"), publisher, loads.TableSet.ALL_TABLES)
+    result = loads.load_release(spark, _full_release(spark, b"331@1@99"), publisher, "all")
     assert not result.published
     assert publisher.published_tables() == []
 
 
-def test_empty_source_table_blocks_unless_allowed(spark, publisher):
+def test_an_empty_source_table_is_published(spark, publisher):
     from postal_spark.release import Release, SourceTable
 
     base = golden_release(spark)
     empty = Release(dict(base) | {"log_cpc": SourceTable("log_cpc", base["log_cpc"].typed.filter("false"))})
-    assert not loads.load_release(spark, empty, publisher).published
-    assert loads.load_release(spark, empty, publisher, allow_empty=True).published
+    assert loads.load_release(spark, empty, publisher).published
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_a_switch_stopped_anywhere_shows_one_release(spark, publisher, monkeypatch):
+    """Readers see all tables of the old release or all of the new one, whichever statement fails."""
+    names = {"log_bairro": "b", "log_cpc": "c", "ect_pais": "p"}
+    run = type(spark).sql
+
+    def write(release, rows):
+        for logical, physical in names.items():
+            row = tuple(1 if f.dataType.typeName() == "long" else "x" for f in SPECS[logical].struct)
+            publisher.write(release, physical, spark.createDataFrame([row] * rows, SPECS[logical].struct))
+
+    def visible():
+        return {t: publisher.visible_rows(t) for t in publisher.published_tables()}
+
+    outcomes = []
+    for statement in range(8):
+        write(f"r{statement}-old", 1)
+        publisher.switch(f"r{statement}-old", names)
+        write(f"r{statement}-new", 2)
+        left = [statement]
+
+        def sql(session, text, *args, **kwargs):
+            if text.startswith(("CREATE OR REPLACE", "DROP")):
+                if not left[0]:
+                    raise Stopped
+                left[0] -= 1
+            return run(session, text, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", sql)
+        try:
+            publisher.switch(f"r{statement}-new", names, keep=["log_bairro", "log_cpc"])
+        except Stopped:
+            pass
+        monkeypatch.undo()
+        outcomes.append(visible())
+    old, new = {"b": 1, "c": 1, "p": 1}, {"b": 2, "c": 2}
+    assert outcomes == [old] * 3 + [new] * 5
