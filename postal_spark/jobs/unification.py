@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import hierarchy, unify
-from ..operators.skew import hot_keys, salted_join
 from ..sources.staged import read_staged_release
 from ..sources.tables import read_table
 from .sql_fragments import (
@@ -152,9 +151,7 @@ def join_dimensions(spark: SparkSession, root: str) -> DataFrame:
         ("log_unid_oper", "uop_nu", "bai_nu"),
     ):
         rows = r.df(table).select(F.col(key).alias("id"), "loc_nu", F.col(bai_col).alias("bai_nu"))
-        hot_loc, hot_bai = hot_keys(rows, "loc_nu"), hot_keys(rows, "bai_nu")
-        joined = salted_join(rows, loc, "loc_nu", "_l", hot=hot_loc)
-        joined = salted_join(joined, bai, "bai_nu", "_b", hot=hot_bai)
+        joined = rows.join(loc, F.col("loc_nu") == F.col("_l")).join(bai, F.col("bai_nu") == F.col("_b"))
         parts.append(joined.select(F.lit(table).alias("source"), "id", "loc_nu", "localidade", "bai_nu", "bairro"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -181,13 +178,19 @@ def filter_eligible(spark: SparkSession, root: str) -> DataFrame:
     mun = hierarchy.effective_municipality(loc).select(
         F.col("loc_nu").alias("_m"), F.col("municipio_cod_ibge").alias("_code")
     )
-    units = read_table(spark, root, "log_unid_oper").join(mun, F.col("loc_nu") == F.col("_m"), "left")
+    bai = read_table(spark, root, "log_bairro").select(F.col("bai_nu").alias("_b"))
+    units = (
+        read_table(spark, root, "log_unid_oper")
+        .join(mun, F.col("loc_nu") == F.col("_m"), "left")
+        .join(bai, F.col("bai_nu") == F.col("_b"), "left")
+    )
     unit_rows = units.select(
         F.lit("log_unid_oper").alias("source"),
         F.col("uop_nu").alias("id"),
-        F.when(F.col("_code").isNotNull(), F.lit("postal_unit")).alias("branch"),
+        F.when(F.col("_code").isNotNull() & F.col("_b").isNotNull(), F.lit("postal_unit")).alias("branch"),
         F.when(F.col("_m").isNull(), F.lit("locality_missing"))
         .when(F.col("_code").isNull(), F.lit("no_official_code"))
+        .when(F.col("_b").isNull(), F.lit("neighbourhood_missing"))
         .alias("excluded_by"),
     )
     return loc_rows.unionByName(unit_rows)

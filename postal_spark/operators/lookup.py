@@ -4,7 +4,8 @@ Lookups are normalized with built-in string functions.  Reports that count
 lookups per CEP first collapse repeated deliveries (copies share a
 lookup_id) and pre-aggregate per CEP, so the most requested CEP becomes one
 row per task before any shuffle; only then are they joined to the unified
-CEPs.  The per-lookup batch resolution uses a hot-key split join.
+CEPs.  The per-lookup batch resolution reads the log once and leaves a hot CEP to
+adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..functions.cep import normalize_cep
 from ..schema import UNIFIED_COLUMNS
-from .skew import left_join_split_hot
 
 ADDRESS_COLUMNS = [c for c in UNIFIED_COLUMNS if c != "cep"]
 
@@ -57,7 +57,7 @@ def lookup_ceps_batch(lookups: DataFrame, unified: DataFrame) -> DataFrame:
     or one row with found = false and NULL address on a miss."""
     q = with_cep(lookups).select("lookup_id", "requested_at", "cep")
     addresses = unified.distinct().withColumn("_hit", F.lit(True))
-    joined = left_join_split_hot(q, addresses, "cep")
+    joined = q.join(addresses, "cep", "left")
     return joined.select(
         "lookup_id",
         "requested_at",

@@ -3,9 +3,10 @@
 Six branches, each a projection of one source table joined to its
 dimensions, are appended by column name.  Everything is declared as one
 DataFrame plan, so Catalyst prunes columns down to the Parquet scans and the
-adaptive planner picks broadcast or sort-merge joins from runtime sizes
-(with skew splitting for the hot municipality).  The parent lookup shared by
-three branches is defined once.
+adaptive planner picks broadcast or sort-merge joins from runtime sizes.  One
+municipality may hold a large share of the rows: adaptive skew splitting
+(``spark.sql.adaptive.skewJoin``) deals them to several tasks, so no count of hot keys
+reads a table a second time.  The parent lookup shared by three branches is defined once.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from ..functions.address import split_address, street_name
 from ..release import Release
 from ..schema import UNIFIED_COLUMNS
 from .hierarchy import effective_municipality
-from .skew import hot_keys, salted_join
 
 BRANCHES = ("street", "locality", "district", "community_box", "large_user", "postal_unit")
 
@@ -70,12 +70,8 @@ def street_ceps(streets: DataFrame, neighbourhoods: DataFrame, localities: DataF
     loc = localities.select(
         F.col("loc_nu").alias("_l_nu"), F.col("loc_no").alias("_l_no"), F.col("mun_nu").alias("_l_mun")
     )
-    # One municipality may hold a large share of the streets (and of their
-    # neighbourhoods), so both dimension joins salt their hot keys.
-    hot_loc, hot_bai = hot_keys(streets, "loc_nu"), hot_keys(streets, "bai_nu_ini")
-    joined = salted_join(streets, loc, "loc_nu", "_l_nu", hot=hot_loc, salt_by=["cep"])
-    joined = salted_join(
-        joined, _neighbourhood_names(neighbourhoods), "bai_nu_ini", "_b_nu", hot=hot_bai, salt_by=["cep"]
+    joined = streets.join(loc, F.col("loc_nu") == F.col("_l_nu")).join(
+        _neighbourhood_names(neighbourhoods), F.col("bai_nu_ini") == F.col("_b_nu")
     )
     name = street_name(F.col("tlo_tx"), F.col("log_no"), F.col("log_sta_tlo"))
     return joined.select(
@@ -123,10 +119,8 @@ def large_user_ceps(
 ) -> DataFrame:
     """One row per large user with a matching neighbourhood and locality."""
     mun = municipalities if municipalities is not None else _municipalities(localities)
-    hot_loc, hot_bai = hot_keys(users, "loc_nu"), hot_keys(users, "bai_nu")
-    joined = salted_join(users, mun, "loc_nu", "_m_nu", hot=hot_loc, salt_by=["cep"])
-    joined = salted_join(
-        joined, _neighbourhood_names(neighbourhoods), "bai_nu", "_b_nu", hot=hot_bai, salt_by=["cep"]
+    joined = users.join(mun, F.col("loc_nu") == F.col("_m_nu")).join(
+        _neighbourhood_names(neighbourhoods), F.col("bai_nu") == F.col("_b_nu")
     )
     joined = _with_split(joined, "gru_endereco")
     return joined.select(

@@ -13,6 +13,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(df, table: str) -> int:
+    """How often the plan reads the Parquet copy of ``table``."""
+    return sum("FileScan parquet" in line and f"{table}.parquet" in line for line in _plan(df).splitlines())
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -44,6 +49,23 @@ def test_street_branch_reads_only_needed_columns(spark, sf001):
         assert "log_complemento" not in line and "log_no_abrev" not in line and "bai_nu_fim" not in line
 
 
+def test_big_tables_are_read_once(spark, sf001):
+    assert _scans(unification.street_ceps(spark, sf001), "log_logradouro") == 1
+    assert _scans(unification.large_user_ceps(spark, sf001), "log_grande_usuario") == 1
+    assert _scans(lookups.lookup_ceps_batch(spark, sf001), "cep_lookups") == 1
+
+
+def test_eligible_units_are_those_of_the_unified_table(spark, sf001):
+    eligible = unification.filter_eligible(spark, sf001)
+    for branch, rows in (
+        ("postal_unit", unification.postal_unit_ceps(spark, sf001)),
+        ("locality", unification.locality_ceps(spark, sf001)),
+        ("district", unification.district_ceps(spark, sf001)),
+    ):
+        assert eligible.filter(eligible.branch == branch).count() == rows.count()
+    assert eligible.filter("(branch IS NULL) = (excluded_by IS NULL)").isEmpty()
+
+
 def test_large_user_and_lookup_scans_are_pruned(spark, sf001):
     plan = _plan(unification.large_user_ceps(spark, sf001))
     users = [line for line in plan.splitlines() if "log_grande_usuario.parquet" in line]
