@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..operators import approx, lookup
 from ..operators.address_match import assign_ceps, fit_street_index, looks_like_address
+from ..operators.ranges import is_full_cep, locate_ceps
+from ..operators.street_search import search_streets as find_streets
+from . import reading
 from .sql_fragments import LOOKUPS_CTE, UNIFIED_CTE, normalized
 from .unification import unified_ceps
 
@@ -95,3 +98,34 @@ def cep_from_address_text(spark: SparkSession, root: str) -> DataFrame:
     typed = lk.filter(looks_like_address(F.col("cep_text"))).select("lookup_id", "cep_text")
     index = fit_street_index(unified_ceps(spark, root))
     return assign_ceps(typed, index).select("lookup_id", "cep_text", "assigned_cep", "candidates")
+
+
+def locate_missed_ceps(spark: SparkSession, root: str) -> DataFrame:
+    """Requested CEPs that no address has, with the states, localities and neighbourhoods whose ranges hold them."""
+    missed = lookup_misses(spark, root).select("cep", "lookups").filter(is_full_cep(F.col("cep")))
+    sources = (
+        (reading.read_state_ranges, "ufe_sg", "ufs", "ufe_cep_ini", "ufe_cep_fim"),
+        (reading.read_locality_ranges, "loc_nu", "localities", "loc_cep_ini", "loc_cep_fim"),
+        (reading.read_neighbourhood_ranges, "bai_nu", "neighbourhoods", "fcb_cep_ini", "fcb_cep_fim"),
+    )
+    ranges = None
+    for read, owner, name, first, last in sources:
+        part = read(spark, root).select(F.col(owner).alias(name), F.col(first).alias("first"), F.col(last).alias("last"))
+        ranges = part if ranges is None else ranges.unionByName(part, allowMissingColumns=True)
+    return locate_ceps(missed, ranges, "first", "last")
+
+
+def search_streets(
+    spark: SparkSession, root: str, uf: str = "SP", municipio: str = "monte alvorada paulista", term: str = "sao"
+) -> DataFrame:
+    """Streets of a municipality by part of their name, ignoring case and accents."""
+    return find_streets(
+        reading.read_streets(spark, root),
+        reading.read_neighbourhoods(spark, root),
+        reading.read_localities(spark, root),
+        reading.read_locality_variants(spark, root),
+        reading.read_street_variants(spark, root),
+        uf,
+        municipio,
+        term,
+    )
