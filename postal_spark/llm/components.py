@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 from postal_spark.llm.scale import spread_join, stage
 
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
-    """Link the larger (or all smaller) neighbours of each node to its smallest neighbour."""
-    if large:
-        links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = stage(links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")), "star")
-    near = spread_join(links, lowest, "a", "n", F.col("b"))
-    if large:
-        return near.filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-    to_low = near.filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return to_low.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct()
+def _lowest(links: DataFrame) -> DataFrame:
+    """Smallest neighbour ``low`` and number of links ``n`` of each node ``a``."""
+    return stage(links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")), "star")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -33,12 +26,18 @@ def components(links: DataFrame) -> DataFrame:
     """
     ordered = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current = stage(ordered.filter("a > b").distinct(), "links")
-    before = None
     while True:
-        mark = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        lowest = _lowest(both)
+        # In a star a node has either one link, to the centre, or none to a smaller node.
+        if lowest.filter("low < a AND n > 1").isEmpty():
             break
-        before = mark
-        current = stage(_star(stage(_star(current, True), "links"), False), "links")
+        # Larger neighbours go to the smallest one, then all smaller neighbours do.
+        larger = spread_join(both, lowest, "a", "n", F.col("b")).filter("b > a")
+        current = stage(larger.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct(), "links")
+        lowest = _lowest(current)
+        smaller = spread_join(current, lowest, "a", "n", F.col("b")).filter("b <> low")
+        smaller = smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        current = stage(smaller.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "links")
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
