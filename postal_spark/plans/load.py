@@ -141,11 +141,16 @@ def table_counts(
     rows replaced are those the published release holds for the same table.
     """
     physical = physical_names(naming, [t.name for t in SOURCE_TABLES])
+    tagged = None
+    for spec in SOURCE_TABLES:
+        part = release[spec.name].typed.select(F.lit(spec.name).alias("table_name"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    # One job counts all tables; an empty table has no group.
+    read = {name: n for name, n in tagged.groupBy("table_name").count().collect()}
     out = []
     for spec in SOURCE_TABLES:
-        read = release[spec.name].typed.count()
         replaced = publisher.visible_rows(physical[spec.name]) if publisher is not None else 0
-        out.append((spec.name, int(read), int(replaced)))
+        out.append((spec.name, read.get(spec.name, 0), int(replaced)))
     return out
 
 
