@@ -11,6 +11,7 @@ best fit leaves a single one that is under half full, so more could not be merge
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +33,9 @@ SLACK = 16
 
 # The split of byte-level BPE with 50,257 ids, with possessive repeats so that long runs need no backtracking.
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+# That pattern still backtracks over white space before a word, and fails beyond a million characters of it.
+_LONG_RUN = 100_000
+_WHITE_RUN = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -51,6 +55,20 @@ def _encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a text with white space of any length.
+
+    The last white-space character before a word is split off anyway, so a text can be
+    cut there: the run then ends its part, where it matches without backtracking.
+    """
+    cuts = [0]
+    if len(text) > _LONG_RUN:
+        runs = (m.span() for m in _WHITE_RUN.finditer(text))
+        cuts += [end - 1 for start, end in runs if end - start > _LONG_RUN and end < len(text)]
+    parts = [encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, [*cuts[1:], None])]
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str, keep: list[str], text_col: str = "text", length: int = LENGTH, end_id: int = END_ID
 ) -> DataFrame:
@@ -67,10 +85,10 @@ def token_pieces(
     schema = docs.select(*keep, *(F.lit(0).alias(c) for c in names[len(keep) : -1]), F.lit(b"").alias("ids")).schema
 
     def run(batches):
-        encode = _encoding(tokenizer).encode_to_numpy
+        encoding = _encoding(tokenizer)
         for part in flat.slices(batches, "_text_"):
             end = np.array([end_id], "<u4")
-            texts = [encode(t, disallowed_special=()) if t else end[:0] for t in part.columns[-1].to_pylist()]
+            texts = [_encode(encoding, t) if t else end[:0] for t in part.columns[-1].to_pylist()]
             sizes = np.array([len(t) + 1 for t in texts])
             pieces = -(-sizes // length)
             row = np.repeat(np.arange(len(texts)), pieces)

@@ -37,6 +37,16 @@ def test_pieces_hold_the_ids_of_the_reference_library(spark, tokenizer):
         assert all(4 * r["length"] == len(r["ids"]) for r in mine)
 
 
+def test_white_space_of_any_length(spark, tokenizer):
+    texts = [" " * 2_000_000 + "word", "a" + "\n" * 2_000_000 + "b" + " \u3000" * 1_000_000 + "\x1c", "c" + "\n" * 2_000_001]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    rows = packing.token_pieces(docs, tokenizer, ["doc_id"]).orderBy("doc_id", "piece").collect()
+    library = tokenizers.Tokenizer.from_str(tokenizer)
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r["ids"] for r in rows if r["doc_id"] == i), "<u4")
+        assert np.array_equal(ids, [*library.encode(text, add_special_tokens=False).ids, 0])
+
+
 def test_sequences_are_whole_and_few(spark):
     rng = np.random.default_rng(2)
     lengths = [int(x) for x in np.concatenate([rng.integers(1, 2049, 1500), np.full(300, 2048), rng.integers(1, 100, 1200), np.full(50, 1100)])]
