@@ -47,25 +47,28 @@ def _byte_of_character() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def _encoding(tokenizer: str) -> tiktoken.Encoding:
-    """An encoder with the vocabulary of a byte-level BPE file whose ids are in merge order."""
-    model = json.loads(tokenizer)["model"]["vocab"]
+    """An encoder with the vocabulary and added tokens of a byte-level BPE file whose ids are in merge order."""
+    content = json.loads(tokenizer)
+    added = {token["content"]: token["id"] for token in content.get("added_tokens") or []}
+    model = {token: i for token, i in content["model"]["vocab"].items() if token not in added}
     to_byte = _byte_of_character()
     ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in model.items() if set(token) <= to_byte.keys()}
-    ranks.pop(b"<|endoftext|>", None)
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Ids of a text with white space of any length.
+    """Ids of a text with white space of any length; an added token in it gets its own id.
 
     The last white-space character before a word is split off anyway, so a text can be
     cut there: the run then ends its part, where it matches without backtracking.
     """
     cuts = [0]
     if len(text) > _LONG_RUN:
+        added = tuple(encoding.special_tokens_set)
         runs = (m.span() for m in _WHITE_RUN.finditer(text))
-        cuts += [end - 1 for start, end in runs if end - start > _LONG_RUN and end < len(text)]
-    parts = [encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, [*cuts[1:], None])]
+        # Before an added token, as at the end of the text, white space stays whole.
+        cuts += [b - 1 for a, b in runs if b - a > _LONG_RUN and b < len(text) and not text.startswith(added, b)]
+    parts = [encoding.encode_to_numpy(text[a:b], allowed_special="all", disallowed_special=()) for a, b in zip(cuts, [*cuts[1:], None])]
     return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 

@@ -19,14 +19,14 @@ def tokenizer():
 
 
 TEXTS = [None, "", " ", "Hello  world\n\n\n  it's  ", "a   b  \n\tc\r\n d", "naïve 日本語 😀 x́ 1234567 $$--", "we'll they've I'D 's",
-         "\x1c\x1f\x85 a", " " * 30_000 + "x", "z" * 20_000, "word and more " * 3000, "!?" * 9000, "<|endoftext|> tail"]
+         "\x1c\x1f\x85 a", " " * 30_000 + "x", "z" * 20_000, "word and more " * 3000, "!?" * 9000, "<|endoftext|> tail",
+         "a  <|endoftext|><|endoftext|>\n\n b <|endoftext|", "<|endoftext|>"]
 
 
 def test_pieces_hold_the_ids_of_the_reference_library(spark, tokenizer):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], SCHEMA).repartition(2)
     rows = packing.token_pieces(docs, tokenizer, ["doc_id"], length=100).collect()
     library = tokenizers.Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         mine = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         want = [*library.encode(text or "", add_special_tokens=False).ids, 0]
@@ -38,7 +38,8 @@ def test_pieces_hold_the_ids_of_the_reference_library(spark, tokenizer):
 
 
 def test_white_space_of_any_length(spark, tokenizer):
-    texts = [" " * 2_000_000 + "word", "a" + "\n" * 2_000_000 + "b" + " \u3000" * 1_000_000 + "\x1c", "c" + "\n" * 2_000_001]
+    texts = [" " * 2_000_000 + "word", "a" + "\n" * 2_000_000 + "b" + " \u3000" * 1_000_000 + "\x1c", "c" + "\n" * 2_000_001,
+             "\n" * 2_000_000 + "<|endoftext|>" + "\n" * 2_000_000 + "d"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
     rows = packing.token_pieces(docs, tokenizer, ["doc_id"]).orderBy("doc_id", "piece").collect()
     library = tokenizers.Tokenizer.from_str(tokenizer)
