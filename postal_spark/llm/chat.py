@@ -65,7 +65,9 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
     ``status`` is ``text`` for plain messages; ``ok``, ``invalid`` or ``unanswered`` for
     calls; ``ok``, ``invalid`` (the call was) or ``orphan`` for results.  If calls of a
     conversation share an id, results belong to the earliest one.  Calls and results
-    without an id are unanswered and orphans.  Rows that repeat stay.
+    without an id are unanswered and orphans.  Rows that repeat stay.  Arguments that do
+    not parse, repeat a key or belong to no call stay as they were written, as the string
+    ``raw_arguments``.
     """
     id_of = F.when(F.col("call_id").isNotNull(), F.struct("conv_id", "call_id"))
     kind = F.when(F.col("name").isNotNull(), "call").when(F.col("role") == "tool", "result").otherwise("text")
@@ -97,6 +99,7 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
         F.when(~is_call & ~is_result, F.lit(None)).otherwise(F.col("call_id")).alias("call_id"),
         F.when(is_call & (F.size("errors") > 0), F.col("errors")).alias("errors"),
         F.col("name"),
+        F.when(arguments.isNull(), F.col("arguments")).alias("raw_arguments"),
         F.col("role"),
         F.col("text"),
     )

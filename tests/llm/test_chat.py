@@ -48,6 +48,18 @@ def test_arguments_are_checked(spark):
     assert [got[i] for i in range(len(cases))] == list(cases.values()) and got[90] == ["unknown tool"]
 
 
+def test_arguments_that_do_not_parse_stay_as_text(spark):
+    # Made-up calls, cut off or malformed on purpose.
+    broken = ['{"query": "caf\u00e9 \\"', '{"query":"a","query":"b"}', "", "plain\ntext"]
+    rows = [(1, i, "assistant", None, str(i), "search", a) for i, a in enumerate(broken)]
+    rows += [(1, 10, "assistant", None, "x", None, '{"query":'), (1, 11, "assistant", None, "y", "search", "null"), (1, 12, "assistant", None, "z", "search", None)]
+    got = {r["turn"]: json.loads(r["json"]) for r in _format(spark, rows)}
+    assert [got[i].get("raw_arguments") for i in range(len(broken))] == broken
+    assert not any("arguments" in got[i] for i in range(len(broken)))
+    assert got[10]["raw_arguments"] == '{"query":'
+    assert "raw_arguments" not in got[11] and "raw_arguments" not in got[12]
+
+
 def test_repeated_rows_stay_and_share_the_earliest_call(spark):
     call = (1, 3, "assistant", None, "a", "search", '{"query":"q"}')
     rows = [call, call, (1, 9, "assistant", None, "a", "search", "{}"), (1, 1, "tool", "r", "a", None, None)]
