@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postal_spark.llm import language, near_dedup, packing, pieces, quality_model, quality_rules, repeats
+from postal_spark.llm import language, lexical, near_dedup, packing, pieces, quality_model, quality_rules, repeats, simhash, whitening
 from postal_spark.llm.exact_dedup import DigestIndex
 from postal_spark.llm.scale import stage
 from postal_spark.llm.sharding import assign_shards
@@ -115,3 +115,33 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return assign_shards(docs, "doc_id", SHARDS, ["doc_id", "text_crc32"])
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return lexical.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """The 64-bit fingerprint of every document and the class it forms with nearby ones."""
+    found = simhash.classes(_documents(spark, folder))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each, with checks of the fit."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    model = whitening.fit(vectors)
+    whitened = stage(whitening.whiten(vectors, model, keep=["vec_id"]), "whitened")
+    error = whitening.identity_error(whitened, model)
+    each = whitened.select("vec_id", "whitened.deviation", F.posexplode("whitened.components").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from postal_spark.session import ensure_checkpoint_dir, scratch_path
 #: Groups joined by broadcast: the largest ones. Any other group then holds under 1/HEAVY of the rows.
 HEAVY = 1000
 ROW = "_row_number_"
-#: Folders of staged copies that `settle` may delete, in the order they were written.
-_copies: list[str] = []
+#: Folders staged inside the innermost running `settle` of this thread.
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -26,19 +27,27 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = scratch_path(spark, label)
     df.write.option("compression", "zstd").parquet(path)
-    _copies.append(path)
+    if _copies.get() is not None:
+        _copies.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def settle(build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage what ``build`` returns, then delete the copies that ``build`` staged on the way."""
-    before = len(_copies)
-    result = stage(build(), label)
+    """Stage what ``build`` returns, then delete the copies that ``build`` staged on the way.
+
+    Only copies of this call are deleted, so jobs in other threads keep theirs.
+    """
+    copies: list[str] = []
+    outer = _copies.set(copies)
+    try:
+        built = build()
+    finally:
+        _copies.reset(outer)
+    result = stage(built, label)
     jvm = result.sparkSession._jvm
-    for path in _copies[before:-1]:
+    for path in copies:
         folder = jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(result.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
-    del _copies[before:-1]
     return result
 
 
