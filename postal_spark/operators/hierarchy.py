@@ -1,16 +1,13 @@
 """Operators on the locality tree (parent pointer ``loc_nu_sub`` -> ``loc_nu``).
 
-Parent lookups are equi-joins.  Walking the tree to any depth is done level
-by level from the roots (one join per level); chains that never reach a root
-are classified by pointer doubling, which needs only log2(n) joins however
-long the chains are.  Intermediate levels are checkpointed to the shared
-checkpoint folder so lineage stays short and lost executors cost little.
+Parent lookups are equi-joins.  Walking the tree to any depth doubles the length of
+every row's jump in each round, so the number of joins grows with the logarithm of the
+depth.  Each round is checkpointed to the shared checkpoint folder, so lineage stays
+short and lost executors cost little.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +49,40 @@ def effective_municipality(localities: DataFrame) -> DataFrame:
     )
 
 
+def _jumped(rows: DataFrame) -> DataFrame:
+    """Every unfinished row jumps on from where it stands by the jump of the row there."""
+    there = rows.select(*(F.col(c).alias(f"_{c}") for c in ("loc_nu", "at", "steps", "end")))
+    moved = rows.filter(F.col("end").isNull()).join(there, F.col("at") == F.col("_loc_nu"))
+    moved = moved.select("loc_nu", F.col("_at").alias("at"), (F.col("steps") + F.col("_steps")).alias("steps"), F.col("_end").alias("end"))
+    return cut_lineage(rows.filter(F.col("end").isNotNull()).unionByName(moved))
+
+
+def _climb(localities: DataFrame) -> DataFrame:
+    """How far the parent chain of each locality goes: ``loc_nu``, ``at``, ``steps`` and ``end``.
+
+    ``end`` is 'root' or 'missing_parent' where the chain ends ``at`` a row after ``steps``
+    steps.  It is NULL for a chain that runs into a cycle.
+    """
+    nodes = localities.select("loc_nu", "loc_nu_sub")
+    parents = localities.select(F.col("loc_nu").alias("_parent"))
+    end = F.when(F.col("loc_nu_sub").isNull(), "root").when(F.col("_parent").isNull(), "missing_parent")
+    rows = nodes.join(parents, F.col("loc_nu_sub") == F.col("_parent"), "left").withColumn("end", end)
+    at_end = F.col("end").isNotNull()
+    rows = rows.select(
+        "loc_nu",
+        F.when(at_end, F.col("loc_nu")).otherwise(F.col("loc_nu_sub")).alias("at"),
+        F.when(at_end, 0).otherwise(1).alias("steps"),
+        "end",
+    )
+    rows = cut_lineage(rows)
+    before, left = None, rows.filter(F.col("end").isNull()).count()
+    # A round that finishes no row proves that no longer chain ends: the rest never does.
+    while left and left != before:
+        rows = _jumped(rows)
+        before, left = left, rows.filter(F.col("end").isNull()).count()
+    return rows
+
+
 def hierarchy_order(localities: DataFrame) -> DataFrame:
     """Localities reachable from a root, with depth and root, parents first.
 
@@ -59,27 +90,8 @@ def hierarchy_order(localities: DataFrame) -> DataFrame:
     missing parent are never reached and so are absent.  Sorting by depth puts
     every parent before its children.
     """
-    nodes = localities.select("loc_nu", "loc_nu_sub")
-    level = cut_lineage(
-        nodes.filter(F.col("loc_nu_sub").isNull()).select(
-            "loc_nu", F.lit(0).alias("depth"), F.col("loc_nu").alias("root_loc_nu")
-        )
-    )
-    levels = [level]
-    while not level.isEmpty():
-        parents = level.select(
-            F.col("loc_nu").alias("_p"), F.col("depth").alias("_d"), "root_loc_nu"
-        )
-        level = cut_lineage(
-            nodes.join(parents, F.col("loc_nu_sub") == F.col("_p")).select(
-                "loc_nu", (F.col("_d") + 1).alias("depth"), "root_loc_nu"
-            )
-        )
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
+    reached = _climb(localities).filter(F.col("end") == "root")
+    return reached.select("loc_nu", F.col("steps").alias("depth"), F.col("at").alias("root_loc_nu"))
 
 
 def locality_cycles(localities: DataFrame) -> DataFrame:
@@ -90,42 +102,12 @@ def locality_cycles(localities: DataFrame) -> DataFrame:
     when the chain runs into a cycle the row is not on.  Exactly the rows
     absent from hierarchy_order.
     """
-    reached = hierarchy_order(localities).select("loc_nu")
-    stuck = cut_lineage(
-        localities.select("loc_nu", "loc_nu_sub").join(reached, "loc_nu", "left_anti")
-    )
-    ids = stuck.select(F.col("loc_nu").alias("_id"))
-    # jump(x): the parent when it is also stuck; a row whose parent is missing
-    # points to itself and is a terminal.
-    state = stuck.join(ids, F.col("loc_nu_sub") == F.col("_id"), "left").select(
-        "loc_nu",
-        F.coalesce("_id", "loc_nu").alias("jump"),
-        F.col("_id").isNull().alias("terminal"),
-    )
-    state = cut_lineage(state)
-    terminals = state.filter("terminal").select(F.col("loc_nu").alias("_t"))
-    n = state.count()
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1) if n else 0
-    jumps = state.select("loc_nu", "jump")
-    for _ in range(rounds):
-        nxt = jumps.select(F.col("loc_nu").alias("_j"), F.col("jump").alias("_jj"))
-        jumps = cut_lineage(
-            jumps.join(nxt, F.col("jump") == F.col("_j")).select(
-                "loc_nu", F.col("_jj").alias("jump")
-            )
-        )
-    ends = jumps.join(terminals, F.col("jump") == F.col("_t"), "left").select(
-        "loc_nu", "jump", F.col("_t").isNotNull().alias("to_missing")
-    )
-    on_cycle = (
-        ends.filter(~F.col("to_missing"))
-        .select(F.col("jump").alias("_c"))
-        .distinct()
-    )
-    return ends.join(on_cycle, F.col("loc_nu") == F.col("_c"), "left").select(
-        "loc_nu",
-        F.when(F.col("to_missing"), F.lit("missing_parent"))
-        .when(F.col("_c").isNotNull(), F.lit("cycle"))
-        .otherwise(F.lit("under_cycle"))
-        .alias("reason"),
-    )
+    rows = _climb(localities)
+    lost = rows.filter(F.col("end") == "missing_parent").select("loc_nu", F.col("end").alias("reason"))
+    endless = rows.filter(F.col("end").isNull()).withColumn("steps", F.lit(0))
+    # After as many steps as there are rows every jump lands on a cycle, and each row of a cycle is landed on.
+    for _ in range(endless.count().bit_length()):
+        endless = _jumped(endless)
+    on_cycle = endless.select(F.col("at").alias("_cycle")).distinct()
+    reason = F.when(F.col("_cycle").isNull(), "under_cycle").otherwise("cycle").alias("reason")
+    return lost.unionByName(endless.join(on_cycle, F.col("loc_nu") == F.col("_cycle"), "left").select("loc_nu", reason))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,9 +38,12 @@ STAGES = ("resolve", "write", "check", "switch", "done")
 log = logging.getLogger(__name__)
 
 
-def _layout_by_cep(df: DataFrame) -> DataFrame:
-    """Range-partition and sort by CEP, so lookups skip files and row groups by min/max."""
-    return df.repartitionByRange("cep").sortWithinPartitions("cep")
+#: Rows of the unified table that one bucket holds, about.
+BUCKET_ROWS = 500_000
+
+
+def buckets_for(rows: int) -> int:
+    return min(4096, max(8, -(-rows // BUCKET_ROWS)))
 
 
 @dataclass
@@ -51,6 +54,7 @@ class LoadResult:
     physical: dict[str, str]
     replaced: dict[str, int] = field(default_factory=dict)  # rows visible before
     branches: dict[str, int] = field(default_factory=dict)  # unified rows per branch
+    set_aside: dict[str, int] = field(default_factory=dict)  # faulty rows left out
 
     def as_rows(self) -> list[tuple[str, int, bool]]:
         return [(self.physical[n], self.rows[n], self.published) for n in self.rows]
@@ -67,7 +71,8 @@ def load_release(
     """Load ``release`` and publish it if no integrity check finds anything.
 
     ``on_stage`` is called with each stage name as it starts (for progress
-    reporting).  On any finding nothing visible changes.
+    reporting).  On any finding nothing visible changes, and what was written is
+    dropped.  Storage that no reader needs any more is freed at the end.
     """
 
     def stage(name: str) -> None:
@@ -77,12 +82,34 @@ def load_release(
     stage("resolve")
     names, kept = TABLE_SETS[table_set]
     physical = physical_names(naming, names)
+    require_tables(release, names)
+    release_id = new_release_id()
+    with publisher.holding(release_id):
+        result = _load(release, publisher, release_id, names, kept, physical, stage)
+        if not result.published:
+            publisher.discard(release_id)
+    publisher.free_unused()
+    stage("done")
+    return result
+
+
+def require_tables(release: Release, names: Iterable[str]) -> None:
     missing = [n for n in names if n != UNIFIED and n not in release]
     if missing:
         raise KeyError(f"release lacks tables: {', '.join(missing)}")
-    release_id = new_release_id()
-    replaced = {n: publisher.visible_rows(physical[n]) for n in names}
 
+
+def _load(
+    release: Release,
+    publisher: CatalogPublisher,
+    release_id: str,
+    names: Iterable[str],
+    kept: Iterable[str],
+    physical: dict[str, str],
+    stage: Callable[[str], None],
+) -> LoadResult:
+    """Write, check and switch, with the storage of ``release_id`` held by the caller."""
+    replaced = {n: publisher.visible_rows(physical[n]) for n in names}
     stage("write")
     rows, raw_faults, written = {}, [], {}
     for name in names:
@@ -105,11 +132,10 @@ def load_release(
     # The unified table is derived from the written copies, so sources are read once.
     tagged = unify.unified_ceps(Release(written), with_branch=True)
     obs = Observation(f"branches_{uuid.uuid4().hex[:6]}")
-    # Observed above the range exchange, whose sampling job re-reads the rows below it.
-    counted = _layout_by_cep(tagged).observe(
+    counted = tagged.observe(
         obs, *[F.count_if(F.col("branch") == F.lit(b)).alias(b) for b in unify.BRANCHES]
     ).drop("branch")
-    rows[UNIFIED] = publisher.write(release_id, physical[UNIFIED], counted)
+    rows[UNIFIED] = publisher.write(release_id, physical[UNIFIED], counted, "cep", buckets_for(sum(rows.values())))
     branch_rows = {b: int(obs.get[b]) for b in unify.BRANCHES}
     for name, n in rows.items():
         log.info("release %s: %s rows into %s", release_id, n, physical[name])
@@ -127,7 +153,6 @@ def load_release(
     if clean:
         stage("switch")
         publisher.switch(release_id, physical, keep=kept)
-    stage("done")
     ordered = {n: rows[n] for n in names}
     return LoadResult(release_id, clean, ordered, physical, replaced, branch_rows)
 
@@ -190,13 +215,16 @@ def refresh(
     """
     physical = physical_names(naming, list(tables))
     release_id = new_release_id()
-    if on_stage:
-        on_stage("write")
-    for logical, df in tables.items():
-        publisher.write(release_id, physical[logical], df.select(*SPECS[logical].column_names))
-    if on_stage:
-        on_stage("switch")
-    publisher.switch(release_id, physical)
+    with publisher.holding(release_id):
+        if on_stage:
+            on_stage("write")
+        for logical, df in tables.items():
+            rows = df.select(*SPECS[logical].column_names)
+            publisher.write(release_id, physical[logical], rows, "cep" if logical == UNIFIED else None)
+        if on_stage:
+            on_stage("switch")
+        publisher.switch(release_id, physical)
+    publisher.free_unused()
     return release_id
 
 

@@ -1,18 +1,16 @@
 """Loading releases as they land in a folder.
 
-A release is complete when its folder holds the empty file ``COMPLETE``, which
-whoever delivers it writes last; files alone cannot tell, since a table may come
-in any number of shards.  These markers are read as a stream.  Each micro-batch
-takes the release folders they complete in order of arrival; a folder that is
-not yet in the progress table is loaded and published (if it passes the checks), then recorded.  The stream
-checkpoint plus the progress table make a restart resume after the last
-handled release without loading any twice.
+A release is complete when its folder holds the file ``COMPLETE``, which whoever
+delivers it writes last; files alone cannot tell, since a table may come in any number
+of shards.  The markers are watched as a stream.  They may be empty, and then give the
+stream no rows, so each micro-batch lists the folders that have one, in order of arrival.
+A folder that is not yet in the progress table is loaded and published (if it passes the
+checks), then recorded.  The stream checkpoint plus the progress table make a restart
+resume after the last handled release without loading any twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +29,13 @@ def _handled(spark: SparkSession, progress: str) -> set[str]:
     return {r[0] for r in parquet_or_empty(spark, progress, PROGRESS_DDL).select("folder").collect()}
 
 
+def complete_folders(spark: SparkSession, landing: str) -> list[str]:
+    """Release folders that hold the marker, by the time it was written."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{landing}/*/{MARKER}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [folder for _, folder in sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)]
+
+
 def start_load_on_arrival(
     spark: SparkSession,
     landing: str,
@@ -50,22 +55,13 @@ def start_load_on_arrival(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = (
-            batch.select(F.regexp_extract("path", rf"^(.*?{re.escape(base)}/[^/]+)/", 1).alias("folder"), "modificationTime")
-            .groupBy("folder")
-            .agg(F.min("modificationTime").alias("first"))
-            .orderBy("first", "folder")
-            .collect()
-        )
         done = _handled(spark, progress)
-        for row in touched:
-            folder = row["folder"]
-            if not folder or folder in done:
+        for folder in complete_folders(spark, base):
+            if folder in done:
                 continue
             result = load_release(spark, scan_release(spark, folder), publisher, table_set)
             spark.createDataFrame(
                 [(folder, result.release_id, result.published)], "folder string, release_id string, published boolean"
             ).withColumn("handled_at", F.current_timestamp()).write.mode("append").parquet(progress)
-            done.add(folder)
 
     return files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()

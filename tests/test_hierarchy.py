@@ -38,7 +38,10 @@ def brute(pairs):
     return order, reasons
 
 
+CHAIN = [(1000 + k, 1001 + k) for k in range(999)] + [(1999, None)] + [(3000 + k, 3001 + k) for k in range(40)] + [(3040, 3033)]
+
 PAIRS = [
+    *CHAIN,
     (3, 0), (0, 1), (1, 2), (2, None),  # chain listed children first
     (10, None), (11, 10), (12, 11), (13, 12), (14, 13), (15, 14),
     (20, 20),  # self-parent
