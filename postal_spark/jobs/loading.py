@@ -7,6 +7,7 @@ the shared checkpoint folder, unless a database is given.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,21 @@ from ..operators import unify
 from ..plans import load as loads
 from ..plans.jdbc import JdbcPublisher
 from ..plans.publish import CatalogPublisher
-from ..schema import LINE_TABLES, TYPED_TABLES
+from ..plans.valid_load import load_valid_rows
+from ..schema import LINE_TABLES, TYPED_TABLES, UNIFIED
 from ..session import scratch_path
+from ..sources.published import read_published
 from ..sources.staged import check_staged_presence, read_staged_release
 from .unification import CEP_SOURCES, cep_release
 
 LOAD_DDL = "table_name string, rows bigint, published boolean"
 
 
-def new_publisher(spark: SparkSession, database: str | None = None) -> CatalogPublisher:
+def new_publisher(spark: SparkSession, database: str | None = None, **options: timedelta) -> CatalogPublisher:
     if database is None:
         name = f"postal_{uuid.uuid4().hex[:10]}"
-        return CatalogPublisher(spark, name, scratch_path(spark, name))
-    return CatalogPublisher(spark, database)
+        return CatalogPublisher(spark, name, scratch_path(spark, name), **options)
+    return CatalogPublisher(spark, database, **options)
 
 
 def _load(spark, root, table_set, naming=None, database=None, on_stage=None):
@@ -52,6 +55,13 @@ def load_release_all_tables(spark: SparkSession, root: str, database: str | None
     return _load(spark, root, "all", database=database)
 
 
+def load_release_with_quarantine(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """The addresses published from the valid rows of a release, whatever else it holds."""
+    publisher = new_publisher(spark, database)
+    load_valid_rows(spark, cep_release(spark, root), publisher)
+    return read_published(spark, UNIFIED, publisher.database)
+
+
 def load_release_renamed(
     spark: SparkSession,
     root: str,

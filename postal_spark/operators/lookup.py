@@ -67,6 +67,16 @@ def lookup_ceps_batch(lookups: DataFrame, unified: DataFrame) -> DataFrame:
     )
 
 
+def lookup_requested(lookups: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each different CEP that was asked for, once, with its address in a stored table or found = false.
+
+    ``stored`` has one row per CEP.  If it is bucketed by CEP, its rows are not moved.
+    """
+    asked = with_cep(lookups).select("cep").filter("cep <> ''").distinct()
+    joined = asked.join(stored.select("cep", F.struct(*ADDRESS_COLUMNS).alias("_address")), "cep", "left")
+    return joined.select("cep", F.col("_address").isNotNull().alias("found"), "_address.*")
+
+
 def lookup_misses(lookups: DataFrame, unified: DataFrame) -> DataFrame:
     """Requested CEPs absent from the unified table, with counts and first/last request."""
     per_cep = requested_ceps(lookups).groupBy("cep").agg(

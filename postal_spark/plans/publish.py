@@ -79,6 +79,12 @@ class CatalogPublisher:
         """Physical names of the tables currently published by this publisher."""
         return sorted(self._current())
 
+    def present_tables(self) -> dict[str, int]:
+        """Tables of the database with the rows readers see: published, unrelated, or left in storage only (0 rows)."""
+        own = [n for n in self._names() if n != POINTER and not n.startswith(HELD)]
+        names = {n.rsplit(STORED, 1)[0] for n in own}
+        return {n: self.spark.table(self._q(n)).count() if n in own else 0 for n in sorted(names)}
+
     def visible_rows(self, physical: str) -> int:
         """Rows readers see now in a published table (0 when not published)."""
         if physical not in self._current():

@@ -1,6 +1,6 @@
 """Sources: staged Parquet releases, text release folders, ZIP archives, published tables."""
 
-from .archive import scan_archive
+from .archive import open_release, scan_archive
 from .published import read_published
 from .staged import read_staged_release
 from .tables import clean_table, read_table
@@ -12,6 +12,7 @@ __all__ = [
     "read_published",
     "read_staged_release",
     "read_table",
+    "open_release",
     "scan_archive",
     "scan_delimited",
     "scan_release",
