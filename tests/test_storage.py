@@ -68,7 +68,12 @@ def test_a_lookup_opens_one_bucket_and_a_batch_moves_no_stored_row(spark, place)
     loads.refresh(publisher, {UNIFIED: unify.unified_ceps(golden_release(spark))})
     stored = spark.table(f"{place[0]}.{UNIFIED}")
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 8" in plan(lookup_cep(stored, "01000-331"))
+    # Scans name the buckets they open only where the planner keeps buckets apart.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        assert "SelectedBucketsCount: 1 out of 8" in plan(lookup_cep(stored, "01000-331"))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     # Made-up lookups: one hit in two spellings, one miss, and texts that hold no CEP.
     lookups = spark.createDataFrame([("01000-331",), ("01000331",), ("99999-999",), (None,), ("  ",)], "cep_text string")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
