@@ -17,12 +17,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 2_000_000
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
+_SEED = 42
+# The five primes that define XXH64.
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p)
+    for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)
+)
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -75,8 +83,40 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def _turn(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """XXH64 with seed 42 of many short byte spans at once; spans of 32 bytes or more go one by one."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    size = ends - starts
+    x = np.uint64(_SEED) + _P5 + size.astype(np.uint64)
+    for k in range(3):
+        on = np.flatnonzero(size >= 8 * k + 8)
+        y = x[on] ^ _turn(words[starts[on] + 8 * k] * _P2, 31) * _P1
+        x[on] = _turn(y, 27) * _P1 + _P4
+    at = starts + (size & ~7)
+    on = np.flatnonzero(size & 4)
+    x[on] = _turn(x[on] ^ (words[at[on]] & np.uint64(0xFFFFFFFF)) * _P1, 23) * _P2 + _P3
+    at += size & 4
+    for k in range(3):
+        on = np.flatnonzero((size & 3) > k)
+        x[on] = _turn(x[on] ^ padded[at[on] + k].astype(np.uint64) * _P5, 11) * _P1
+    x = (x ^ (x >> np.uint64(33))) * _P2
+    x = (x ^ (x >> np.uint64(29))) * _P3
+    x ^= x >> np.uint64(32)
+    for i in np.flatnonzero(size >= 32):
+        x[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]], _SEED)
+    return x
+
+
 class SpanHasher:
-    """64-bit hashes of any byte spans of one array, from prefix sums of a polynomial."""
+    """64-bit hashes of overlapping byte spans of one array, from prefix sums of a polynomial.
+
+    For spans under 1,000 bytes: longer ones exist that differ but have equal hashes.
+    """
 
     def __init__(self, data: np.ndarray):
         powers, self._inverses = _power_tables(len(data))

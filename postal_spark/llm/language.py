@@ -34,8 +34,16 @@ _KIND = T.StructType([T.StructField("lang", T.StringType()), T.StructField("scor
 
 @cache
 def _letters() -> np.ndarray:
-    """Which code points are letters or marks on them."""
-    return np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(sys.maxunicode + 1)])
+    """2 for code points that are letters, 1 for marks, which belong to the letter before them, else 0."""
+    return np.array(["ML".find(unicodedata.category(chr(c))[0]) + 1 for c in range(sys.maxunicode + 1)], np.int8)
+
+
+def _in_words(points: np.ndarray) -> np.ndarray:
+    """Which characters are letters or marks that follow one, directly or after other marks."""
+    kind = _letters()[points]
+    place = np.arange(len(points))
+    last_letter, last_other = (np.maximum.accumulate(np.where(kind == k, place, -1)) for k in (2, 0))
+    return last_letter > last_other
 
 
 def ngram_counts(column: pa.Array, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +53,7 @@ def ngram_counts(column: pa.Array, group: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     texts = ((t or "").replace("\0", " ") for t in column.to_pylist())
     points = np.frombuffer(("\0 " + " \0 ".join(texts).lower() + " \0").encode("utf-32-le"), np.uint32)
-    chars = np.where(_letters()[points], points, np.uint32(_GAP))
+    chars = np.where(_in_words(points), points, np.uint32(_GAP))
     chars[points == 0] = _END
     again = (chars[1:] == _GAP) & (chars[:-1] == _GAP)
     chars = chars[np.concatenate([[True], ~again])]

@@ -1,17 +1,19 @@
 """Near-duplicate documents by b-bit MinHash, with links confirmed on full shingle sets.
 
-1. Each document becomes a set of 5-word shingles, 128 minima of it, and from these
+1. Each document becomes a set of 5-word shingles, 512 minima of it, and from these
    32 band keys and a packed signature that keeps only the low 4 bits per minimum.
 2. Documents with the same set are one node from here on.
 3. Nodes that share a band key are candidates.  Their similarity is estimated by
    counting equal 4-bit groups, less those that agree by chance, and pairs that may
    reach the limit are confirmed on their full sets.
-4. First every node of a bucket is compared with the bucket's smallest node, the pivot.
-   Nodes that this leaves apart meet a few more members, and those still apart then
-   meet the whole component of the pivot and each other.  So no link between components
-   is missed, while many near copies in a bucket cost a few comparisons each.
-
-At a similarity of 0.75, two documents share no band with probability 5e-6.
+4. Every node is first compared with one hub: the node, among those it shares a bucket
+   with, whose buckets hold the most members.  Near copies mostly end up in one component this way.
+5. Only buckets that still hold several components go on.  Their members outside the
+   hub's component meet all others, in blocks of bounded size that only return the pairs
+   whose signatures may reach the limit.  So no link between components is missed.
+
+At a similarity of 0.75, two documents share no band with probability 5e-6, and the estimate
+misses them with about the same.
 """
 
 from __future__ import annotations
@@ -28,21 +30,21 @@ from postal_spark.llm.scale import ROW, number_rows, settle, spread_join, stage
 
 SHINGLE = 5
 PERCENT = 75
-MINIMA = 128
+MINIMA = 512
 BAND = 4
+BANDS = 32
 BITS = 4
-WORDS = MINIMA * BITS // 64
-#: Lowest estimate that is confirmed: the limit less five standard deviations of the estimate.
-ESTIMATE = PERCENT / 100 - 0.2
-#: Further members of a bucket that a node meets if it has no link to the first one's component.
-PIVOTS = 2
+#: Lowest estimate that is confirmed: the limit less 4.5 standard deviations of the estimate.
+ESTIMATE = PERCENT / 100 - 0.092
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 2048
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 _random = np.random.Generator(np.random.PCG64(23))
 _FLIPS = _random.integers(0, 1 << 32, (MINIMA, 1), dtype=np.uint32)
 _FACTORS = _random.integers(0, 1 << 31, (MINIMA, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_BAND_SALTS = _random.integers(0, 1 << 63, MINIMA // BAND, dtype=np.uint64)
+_BAND_SALTS = _random.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -50,7 +52,7 @@ def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     data, offsets = flat.text_bytes(column)
     data = _lower[data]
     starts, ends, first = flat.spans(~flat.WHITE[data], offsets)
-    words = flat.SpanHasher(data)(starts, ends)
+    words = flat.hash_spans(data, starts, ends)
     hashes, at = flat.windows(words, first, SHINGLE)
     cuts = np.searchsorted(at, first)
     sets = [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -68,8 +70,8 @@ def _set_id(shingles: np.ndarray) -> bytes:
 def _minima(shingles: np.ndarray) -> np.ndarray:
     x = (shingles >> np.uint64(32)).astype(np.uint32)
     lowest = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
-    for k in range(0, len(x), 4096):
-        np.minimum(lowest, ((x[None, k : k + 4096] ^ _FLIPS) * _FACTORS).min(axis=1), out=lowest)
+    for k in range(0, len(x), 256):  # small enough for the processor's cache
+        np.minimum(lowest, ((x[None, k : k + 256] ^ _FLIPS) * _FACTORS).min(axis=1), out=lowest)
     return lowest
 
 
@@ -78,7 +80,7 @@ _KIND = T.StructType(
         T.StructField("n", T.LongType()),
         T.StructField("set_id", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
-        T.StructField("low_bits", T.ArrayType(T.LongType())),
+        T.StructField("low_bits", T.BinaryType()),
     ]
 )
 
@@ -93,29 +95,30 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 def _signatures(column: pa.Array) -> pa.Array:
     sets = shingle_sets(column)
     minima = np.stack([_minima(s) for s in sets])
-    grouped = minima.reshape(len(sets), -1, BAND).astype(np.uint64)
+    grouped = minima[:, : BANDS * BAND].reshape(len(sets), BANDS, BAND).astype(np.uint64)
     bands = np.broadcast_to(_BAND_SALTS, grouped.shape[:2]).copy()
     for k in range(BAND):
         bands = flat.mix(bands + grouped[:, :, k])
-    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint64).reshape(len(sets), WORDS, -1)
-    shifts = np.arange(0, 64, BITS, dtype=np.uint64)
-    packed = np.bitwise_or.reduce(low << shifts, axis=2)
-    return pa.StructArray.from_arrays(
-        [pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.binary()), _lists(bands), _lists(packed)],
-        names=_KIND.names,
-    )
+    low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint8)
+    packed = low[:, ::2] | low[:, 1::2] << np.uint8(BITS)
+    columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.binary())]
+    columns += [_lists(bands), pa.array([p.tobytes() for p in packed], pa.binary())]
+    return pa.StructArray.from_arrays(columns, names=_KIND.names)
+
 
+def _words(signatures: pa.Array) -> np.ndarray:
+    """Packed signatures as one row of 64-bit words each."""
+    return flat.text_bytes(signatures)[0].view(np.uint64).reshape(len(signatures), -1)
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures, corrected for minima whose low bits agree by chance."""
-    differing = F.lit(0)
-    for k in range(WORDS):
-        x = a[k].bitwiseXOR(b[k])
-        x = x.bitwiseOR(F.shiftright(x, 1))
-        x = x.bitwiseOR(F.shiftright(x, 2))
-        differing = differing + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Similarity of packed signatures, corrected for minima whose low bits agree by chance."""
+    x = a ^ b
+    x = x | x >> np.uint64(1)
+    x = (x | x >> np.uint64(2)) & np.uint64(0x1111111111111111)
+    differing = np.bitwise_count(x).sum(axis=-1, dtype=np.int64)
     chance = 1 / (1 << BITS)
-    return (1 - differing / F.lit(MINIMA) - chance) / (1 - chance)
+    return (1 - differing / (x.shape[-1] * 64 // BITS) - chance) / (1 - chance)
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -146,50 +149,82 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) ->
     return nodes.select("node", "set_id").join(found, "set_id").select("node", "shingles").dropDuplicates(["node"])
 
 
+def _likely(pairs: DataFrame, signature: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures may reach the limit."""
+    for side in "ab":
+        pairs = pairs.join(signature.toDF(side, f"bits_{side}"), side)
+
+    def run(batches):
+        for batch in batches:
+            alike = estimated_similarity(_words(batch.column(2)), _words(batch.column(3))) >= ESTIMATE
+            yield batch.select([0, 1]).filter(pa.array(alike))
+
+    return pairs.select("a", "b", "bits_a", "bits_b").mapInArrow(run, "a bigint, b bigint")
+
+
+def _compare_blocks(batches):
+    """Pairs of different components that may reach the limit, within each list of members."""
+    for batch in batches:
+        found = []
+        for members in batch.column(0):
+            node, root, place, bits = members.values.flatten()
+            node, root, place = (x.to_numpy() for x in (node, root, place))
+            words = _words(bits)
+            rows = np.flatnonzero(place == 1)
+            for i in np.flatnonzero(place == 0):
+                some = rows[root[rows] != root[i]]
+                # A quarter of the signature rules most pairs out.
+                part = words.shape[1] // 4
+                some = some[estimated_similarity(words[i, :part], words[some, :part]) >= PERCENT / 100 - 0.19]
+                some = some[estimated_similarity(words[i], words[some]) >= ESTIMATE]
+                found.append(np.stack([np.maximum(node[i], node[some]), np.minimum(node[i], node[some])]))
+        pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+
 def _links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Node and root of every node that has a confirmed link."""
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = stage(
-        spread.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).filter("n > 1"), "buckets"
-    )
-    members = stage(spread_join(spread, buckets, "band", "n", F.col("node")).filter("pivot is not null"), "members")
+    buckets = stage(spread.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "buckets")
+    members = stage(spread_join(spread, buckets, "band", "n", F.col("node")).filter("n is not null"), "members")
     signature = nodes.select("node", "low_bits")
 
-    def signed(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(signature.toDF(side, f"bits_{side}"), side)
-        return pairs.filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= ESTIMATE).select("a", "b")
+    # The hub of a bucket is its member with the most neighbours over all its own buckets.
+    known = members.groupBy("node").agg(F.sum("n").alias("known"))
+    ranked = members.join(known, "node").select("band", "node", F.struct("known", (-F.col("node")).alias("first")).alias("rank"))
+    hubs = stage(ranked.groupBy("band").agg(F.max("rank").alias("hub"), F.count("*").alias("n")), "hubs")
+    placed = stage(spread_join(members.select("band", "node"), hubs, "band", "n", F.col("node")), "placed")
+    nearest = placed.groupBy("node").agg((-F.max("hub")["first"]).alias("hub")).filter("hub <> node")
+    tried = stage(_likely(_ordered(nearest, "node", "hub"), signature), "candidates")
 
-    stars = members.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    tried = stage(signed(_ordered(stars, "a", "b")), "candidates")
     involved = members.select("node").distinct()
     sets = stage(_full_sets(docs, nodes.join(involved, "node", "left_semi"), id_col, text_col), "shingle-sets")
-    first = stage(components(_confirmed(tried, sets)), "components")
+    roots = stage(components(_confirmed(tried, sets)), "components")
+    rest = stage(_rest_pairs(placed, roots, signature), "candidates")
+    return _joined(_confirmed(rest.distinct().join(tried, ["a", "b"], "left_anti"), sets), roots)
 
-    # Members apart from the bucket's pivot meet a few other members, then all that are still apart from them.
-    mixed = _mixed_buckets(members, first)
-    chosen = mixed.groupBy("band").agg(
-        F.array(*(F.min_by("node", F.xxhash64("node", "band", F.lit(k))) for k in range(PIVOTS))).alias("others")
-    )
-    met = mixed.filter("root <> pivot_root").join(chosen, "band").select("node", F.explode("others").alias("other"))
-    met = _ordered(met.filter("node <> other"), "node", "other").join(tried, ["a", "b"], "left_anti")
-    met = stage(signed(met), "candidates")
-    second = stage(_joined(_confirmed(met, sets), first), "components")
-
-    mixed = _mixed_buckets(members, second).filter("root <> pivot_root").join(signature, "node")
-    apart = stage(mixed, "apart")
-    # Each against the whole component of the pivot; only confirmed links leave the join.
-    full = sets.join(signature, "node")
-    one = apart.select("node", "pivot_root").distinct().join(full, "node")
-    others = second.join(full, "node").select("root", *(F.col(c).alias(f"{c}_b") for c in ("node", "shingles", "low_bits")))
-    alike = estimated_similarity(F.col("low_bits"), F.col("low_bits_b")) >= ESTIMATE
-    linked = (F.col("pivot_root") == F.col("root")) & alike & _similar("shingles", "shingles_b")
-    to_pivot = one.join(others, linked).select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-    # And those of one bucket that belong to neither with each other.
-    again = apart.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "root", "low_bits")))
-    rest = apart.join(again, "band").filter((F.col("node") > F.col("node_b")) & (F.col("root") != F.col("root_b")) & alike)
-    rest = _ordered(rest, "node", "node_b").join(tried.unionByName(met), ["a", "b"], "left_anti")
-    return _joined(_confirmed(rest, sets).unionByName(to_pivot), second)
+
+def _rest_pairs(placed: DataFrame, roots: DataFrame, signature: DataFrame) -> DataFrame:
+    """Likely pairs of different components in the buckets that hold more than one.
+
+    Members outside the component of the bucket's hub meet all members of the others.  Both
+    sides are dealt to blocks of about ``BLOCK`` members, and a task compares two blocks.
+    """
+    hub = roots.select(F.col("node").alias("_hub"), F.col("root").alias("_hub_root"))
+    rooted = placed.select("band", "node", "n", (-F.col("hub.first")).alias("_hub")).join(roots, "node", "left").join(hub, "_hub", "left")
+    outside = (F.coalesce("root", "node") != F.coalesce("_hub_root", "_hub")).alias("outside")
+    rooted = stage(rooted.select("band", "node", "n", F.coalesce("root", "node").alias("root"), outside), "rooted")
+    mixed = rooted.join(rooted.filter("outside").select("band").distinct(), "band", "left_semi").join(signature, "node")
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    others = F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+    meet = F.transform(others, lambda k: F.struct(own.alias("i"), k.alias("j"), F.lit(0).alias("place")))
+    met = F.transform(others, lambda k: F.struct(k.alias("i"), own.alias("j"), F.lit(1).alias("place")))
+    both = F.when(F.col("outside"), F.concat(meet, met)).otherwise(met)
+    dealt = mixed.select("band", "node", "root", "low_bits", F.explode(both).alias("block")).select("*", "block.*")
+    lists = dealt.groupBy("band", "i", "j").agg(F.collect_list(F.struct("node", "root", "place", "low_bits")).alias("members"))
+    return lists.select("members").mapInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def _similar(one: str, other: str) -> Column:
@@ -202,17 +237,6 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b")).distinct()
 
 
-def _mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members, with their component and their pivot's, of the buckets that hold more than one component."""
-    for side in ("node", "pivot"):
-        found = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_found"))
-        members = members.join(found, side, "left")
-    placed = members.select(
-        "band", "node", F.coalesce("node_found", "node").alias("root"), F.coalesce("pivot_found", "pivot").alias("pivot_root")
-    )
-    return placed.join(placed.filter("root <> pivot_root").select("band").distinct(), "band", "left_semi")
-
-
 def _joined(links: DataFrame, roots: DataFrame) -> DataFrame:
     """Components after more links between the nodes of known components."""
     links = stage(links, "links")

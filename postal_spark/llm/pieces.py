@@ -187,7 +187,7 @@ def _encode(column: pa.Array, model: PieceModel) -> tuple[np.ndarray, np.ndarray
     starts_row[offsets] = True
     starts = np.flatnonzero(begins | starts_row[:n])
     ends = np.append(starts[1:], n)
-    hashes = flat.SpanHasher(data)(starts, ends)
+    hashes = flat.hash_spans(data, starts, ends)
     _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
     raw = data.tobytes()
     ids, first = np.zeros(0, np.int64), np.zeros(1, np.int64)

@@ -13,6 +13,7 @@ at most ``TRAINING_ROWS`` labelled documents, chosen by a hash of their id.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -60,7 +61,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         shares.append(flat.row_sums(table[data], offsets) / n_bytes)
     sizes = ends - starts
     row = flat.row_of(first)
-    keys = flat.mix(flat.SpanHasher(data)(starts, ends) + row.astype(np.uint64))
+    keys = flat.mix(flat.hash_spans(data, starts, ends) + row.astype(np.uint64))
     _, one = np.unique(keys, return_index=True)
     distinct = np.bincount(row[one], minlength=len(n_words))
     columns = [np.log1p(n_words), chars / words, symbols / n_bytes, lines / words, repeated / words, *shares,
@@ -182,6 +183,9 @@ def fit_on_labels(measured: DataFrame, labels: DataFrame, id_col: str, label_col
     """Fit on documents of ``measured`` that ``labels`` marks 1 or 0, ``rows`` of them at most."""
     marked = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
     known = measured.select(id_col, "measures").join(marked, F.col(id_col) == F.col("_id"))
+    # Of many labels only a share by hash, about twice as many as needed, leaves the tasks.
+    share = min(1.0, 2 * rows / max(1, marked.count()))
+    known = known.filter(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
     sample = known.orderBy(F.xxhash64("_id"), "_id").limit(rows).select("measures", "_label").toPandas()
     x = np.stack(sample["measures"]) if len(sample) else np.zeros((0, len(MEASURES)))
     return fit(x, sample["_label"].to_numpy(float))

@@ -49,9 +49,8 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """The five measures of every row, in the order of MEASURES."""
     white = flat.WHITE[data]
     starts, ends, first = flat.spans(~white, offsets)
-    hasher = flat.SpanHasher(data)
 
-    keys, at = flat.windows(hasher(starts, ends), first, 3)
+    keys, at = flat.windows(flat.hash_spans(data, starts, ends), first, 3)
     at = at[_repeated(_within_row(keys, flat.row_of(first)[at]))]
     repeated = np.zeros(len(starts), bool)
     for k in range(3):
@@ -60,7 +59,7 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     line_starts, line_ends, first_line = flat.spans(data != ord("\n"), offsets)
     has_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     rows = flat.row_of(first_line)[has_word]
-    lines = _within_row(hasher(line_starts[has_word], line_ends[has_word]), rows)
+    lines = _within_row(flat.hash_spans(data, line_starts[has_word], line_ends[has_word]), rows)
     _, earliest = np.unique(lines, return_index=True)
     n_rows = len(offsets) - 1
     duplicates = np.bincount(rows, minlength=n_rows) - np.bincount(rows[earliest], minlength=n_rows)

@@ -20,7 +20,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,46 +36,11 @@ LISTED = 4096
 SPLITS = 3
 HASHED = 1 << 18
 
-_SEED = 42
-# The five primes that define XXH64.
-_P1, _P2, _P3, _P4, _P5 = (
-    np.uint64(p)
-    for p in (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)
-)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
-def _turn(x: np.ndarray, bits: int) -> np.ndarray:
-    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
-
-
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """XXH64 with seed 42 of many short byte spans at once; spans of 32 bytes or more go one by one."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    size = ends - starts
-    x = np.uint64(_SEED) + _P5 + size.astype(np.uint64)
-    for k in range(3):
-        on = np.flatnonzero(size >= 8 * k + 8)
-        y = x[on] ^ _turn(words[starts[on] + 8 * k] * _P2, 31) * _P1
-        x[on] = _turn(y, 27) * _P1 + _P4
-    at = starts + (size & ~7)
-    on = np.flatnonzero(size & 4)
-    x[on] = _turn(x[on] ^ (words[at[on]] & np.uint64(0xFFFFFFFF)) * _P1, 23) * _P2 + _P3
-    at += size & 4
-    for k in range(3):
-        on = np.flatnonzero((size & 3) > k)
-        x[on] = _turn(x[on] ^ padded[at[on] + k].astype(np.uint64) * _P5, 11) * _P1
-    x = (x ^ (x >> np.uint64(33))) * _P2
-    x = (x ^ (x >> np.uint64(29))) * _P3
-    x ^= x >> np.uint64(32)
-    for i in np.flatnonzero(size >= 32):
-        x[i] = xxhash.xxh64_intdigest(data[starts[i] : ends[i]], _SEED)
-    return x
-
-
 def _bit_counts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many hashes of each row have each of the 64 bits set; no row is empty."""
     # Eight counters of eight bits share a word, so sums run over 255 hashes at most.
@@ -111,7 +75,7 @@ def fingerprints_of(column: pa.Array) -> pa.Array:
         begin = np.flatnonzero(np.arange(len(starts)) - first[row] < shingles[row])
         end = np.minimum(begin + SHINGLE, first[row[begin] + 1]) - 1
         blocks = range(0, len(begin), HASHED)
-        hashes = np.concatenate([hash_spans(data, starts[begin[k : k + HASHED]], ends[end[k : k + HASHED]]) for k in blocks])
+        hashes = np.concatenate([flat.hash_spans(data, starts[begin[k : k + HASHED]], ends[end[k : k + HASHED]]) for k in blocks])
         filled = np.flatnonzero(words)
         counts = _bit_counts(hashes, np.concatenate([[0], np.cumsum(shingles[filled])]))
         bits = np.packbits(2 * counts > shingles[filled][:, None], axis=1, bitorder="little")

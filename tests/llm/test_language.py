@@ -55,3 +55,10 @@ def test_no_profiles_and_empty_tables(spark):
     assert language.learn_profiles(docs) == {}
     assert language.identify(docs, {}).first()["language"]["lang"] == "und"
     assert language.identify(docs.limit(0), {"aa": [97]}).collect() == []
+
+
+def test_marks_without_letters_have_no_language(spark):
+    rows = [*_docs(30, 2), (900, "\u2764\ufe0f 1\ufe0f\u20e3", None, None), (901, "", None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = language.identify(docs, language.learn_profiles(docs), keep=["doc_id"]).filter("doc_id >= 900").collect()
+    assert [r["language"]["lang"] for r in found] == ["und", "und"]

@@ -1,7 +1,7 @@
 import random
 import re
 
-from pyspark.sql import functions as F
+import pyarrow as pa
 
 from postal_spark.llm import near_dedup
 from postal_spark.llm.components import components
@@ -71,13 +71,43 @@ def test_one_document_of_a_class_stays_with_its_columns(spark):
     assert near_dedup.keep_one(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
-def test_estimate_is_close_to_the_true_similarity(spark):
+def test_estimate_is_close_to_the_true_similarity():
     base = [f"w{i}" for i in range(3000)]
-    rows = [(0, " ".join(base)), (1, " ".join(base[300:] + [f"v{i}" for i in range(300)]))]
-    df = near_dedup.flat.with_text_column(spark.createDataFrame(rows, "id int, text string"), "text", "s", near_dedup._KIND, near_dedup._signatures)
-    a, b = (df.filter(F.col("id") == i).select(F.col("s.low_bits").alias(f"x{i}")) for i in (0, 1))
-    estimate = a.crossJoin(b).select(near_dedup.estimated_similarity(F.col("x0"), F.col("x1"))).first()[0]
-    assert abs(estimate - 2696 / 3296) < 0.15
+    texts = [" ".join(base), " ".join(base[300:] + [f"v{i}" for i in range(300)])]
+    words = near_dedup._words(near_dedup._signatures(pa.array(texts)).field("low_bits"))
+    assert abs(near_dedup.estimated_similarity(words[0], words[1]) - 2696 / 3296) < 0.08
+
+
+def test_pages_of_one_template_are_hardly_confirmed(spark, monkeypatch):
+    """Pages that share 60% of their shingles fill common buckets, but few pairs of them are compared in full."""
+    confirm, counts = near_dedup._confirmed, []
+
+    def counted(pairs, sets):
+        counts.append(pairs.count())
+        return confirm(pairs, sets)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    frame = " ".join(f"t{i}" for i in range(304))
+    pages = [(i, frame + "".join(f" p{i}x{k}" for k in range(100))) for i in range(400)]
+    for n in (200, 400):
+        counts.clear()
+        got = near_dedup.classes(spark.createDataFrame(pages[:n], "doc_id int, text string"))
+        assert got.filter("kept").count() == n
+        assert sum(counts) < 3 * n
+
+
+def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 3)
+    rows = _corpus()
+    got = near_dedup.classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _expected(rows)
+
+
+def test_words_made_to_share_polynomial_hashes_differ():
+    """Thue-Morse words of two letters are the known weak spot of hashes modulo a power of two."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    sets = near_dedup.shingle_sets(pa.array([one, one.translate(str.maketrans("ab", "ba"))]))
+    assert sets[0].tolist() != sets[1].tolist()
 
 
 def test_components_of_chains_and_stars(spark):
