@@ -35,8 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the long strings that documents share or repeat out of their texts."""
     text = F.col("repeats.rest").cast("string")
-    cut = repeats.remove_repeats(docs, keep=[c for c in docs.columns if c != "text"], whole_characters=True)
-    cut = cut.withColumn("text", text)
+    renamed = docs.withColumnRenamed("repeats", "_own_repeats") if "repeats" in docs.columns else docs
+    cut = repeats.remove_repeats(renamed, keep=[c for c in renamed.columns if c != "text"], whole_characters=True)
+    cut = cut.withColumn("text", text).drop("repeats").withColumnRenamed("_own_repeats", "repeats")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
