@@ -8,9 +8,10 @@
    reach the limit are confirmed on their full sets.
 4. Every node is first compared with one hub: the node, among those it shares a bucket
    with, whose buckets hold the most members.  Near copies mostly end up in one component this way.
-5. Only buckets that still hold several components go on.  Their members outside the
-   hub's component meet all others, in blocks of bounded size that only return the pairs
-   whose signatures may reach the limit.  So no link between components is missed.
+5. Only hubs whose buckets still hold several components go on.  Members outside the
+   hub's component meet all others of its buckets, in blocks of bounded size that confirm
+   likely pairs at once and return one link for each component a member joins.  So no
+   link between components is missed, and unlinked pairs never leave a task.
 
 At a similarity of 0.75, two documents share no band with probability 5e-6, and the estimate
 misses them with about the same.
@@ -36,8 +37,9 @@ BANDS = 32
 BITS = 4
 #: Lowest estimate that is confirmed: the limit less 4.5 standard deviations of the estimate.
 ESTIMATE = PERCENT / 100 - 0.092
-#: Members of a bucket that one task compares with as many others.
+#: Members that one task compares with as many others, and their shingles, about.
 BLOCK = 2048
+BLOCK_SHINGLES = 1 << 21
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -162,24 +164,34 @@ def _likely(pairs: DataFrame, signature: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "bits_a", "bits_b").mapInArrow(run, "a bigint, b bigint")
 
 
-def _compare_blocks(batches):
-    """Pairs of different components that may reach the limit, within each list of members."""
-    for batch in batches:
-        found = []
-        for members in batch.column(0):
-            node, root, place, bits = members.values.flatten()
-            node, root, place = (x.to_numpy() for x in (node, root, place))
-            words = _words(bits)
-            rows = np.flatnonzero(place == 1)
-            for i in np.flatnonzero(place == 0):
-                some = rows[root[rows] != root[i]]
-                # A quarter of the signature rules most pairs out.
-                part = words.shape[1] // 4
-                some = some[estimated_similarity(words[i, :part], words[some, :part]) >= PERCENT / 100 - 0.19]
-                some = some[estimated_similarity(words[i], words[some]) >= ESTIMATE]
-                found.append(np.stack([np.maximum(node[i], node[some]), np.minimum(node[i], node[some])]))
-        pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Confirmed links between the two blocks of one hub, one at most from a member to each other component."""
+    node, root, place = (table[c].to_numpy() for c in ("node", "root", "place"))
+    words = _words(table["low_bits"])
+    lists = table["shingles"].combine_chunks()
+    ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+    rows = np.flatnonzero(place == 1)
+    part = words.shape[1] // 4
+    links = []
+    for i in np.flatnonzero(place == 0):
+        some = rows[root[rows] != root[i]]
+        # A quarter of the signature rules most pairs out.
+        some = some[estimated_similarity(words[i, :part], words[some, :part]) >= PERCENT / 100 - 0.19]
+        estimate = estimated_similarity(words[i], words[some])
+        joined = set()
+        one = values[ends[i] : ends[i + 1]]
+        for k in np.argsort(-estimate, kind="stable"):
+            if estimate[k] < ESTIMATE:
+                break
+            j = some[k]
+            if root[j] not in joined:
+                other = values[ends[j] : ends[j + 1]]
+                shared = len(one) + len(other) - len(np.union1d(one, other))
+                if (100 + PERCENT) * shared >= PERCENT * (len(one) + len(other)):
+                    joined.add(root[j])
+                    links.append((node[i], node[j]))
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -200,31 +212,32 @@ def _links(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str) -> Dat
     involved = members.select("node").distinct()
     sets = stage(_full_sets(docs, nodes.join(involved, "node", "left_semi"), id_col, text_col), "shingle-sets")
     roots = stage(components(_confirmed(tried, sets)), "components")
-    rest = stage(_rest_pairs(placed, roots, signature), "candidates")
-    return _joined(_confirmed(rest.distinct().join(tried, ["a", "b"], "left_anti"), sets), roots)
+    return _joined(_rest_links(placed, roots, sets.join(signature, "node")), roots)
 
 
-def _rest_pairs(placed: DataFrame, roots: DataFrame, signature: DataFrame) -> DataFrame:
-    """Likely pairs of different components in the buckets that hold more than one.
+def _rest_links(placed: DataFrame, roots: DataFrame, full: DataFrame) -> DataFrame:
+    """Confirmed links between different components that share a bucket.
 
-    Members outside the component of the bucket's hub meet all members of the others.  Both
-    sides are dealt to blocks of about ``BLOCK`` members, and a task compares two blocks.
+    Buckets with the same hub are compared together.  Members outside the hub's component
+    meet all members; both sides are dealt to blocks, and a task compares two blocks.
     """
-    hub = roots.select(F.col("node").alias("_hub"), F.col("root").alias("_hub_root"))
-    rooted = placed.select("band", "node", "n", (-F.col("hub.first")).alias("_hub")).join(roots, "node", "left").join(hub, "_hub", "left")
-    outside = (F.coalesce("root", "node") != F.coalesce("_hub_root", "_hub")).alias("outside")
-    rooted = stage(rooted.select("band", "node", "n", F.coalesce("root", "node").alias("root"), outside), "rooted")
-    mixed = rooted.join(rooted.filter("outside").select("band").distinct(), "band", "left_semi").join(signature, "node")
-
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    others = F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+    of_hub = roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root"))
+    near = placed.select((-F.col("hub.first")).alias("hub"), "node").distinct()
+    near = near.join(roots, "node", "left").join(of_hub, "hub", "left").withColumn("root", F.coalesce("root", "node"))
+    near = near.select("hub", "node", "root", (F.col("root") != F.coalesce("hub_root", "hub")).alias("outside"))
+    near = stage(near.join(full.select("node", F.size("shingles").alias("size")), "node"), "near-hubs")
+    hubs = near.groupBy("hub").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.max("outside").alias("mixed"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("total") / BLOCK_SHINGLES))
+    hubs = stage(hubs.filter("mixed").select("hub", "n", blocks.alias("blocks")), "mixed-hubs")
+    mixed = spread_join(near.drop("size"), hubs, "hub", "n", F.col("node")).filter("n is not null").join(full, "node")
+
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     meet = F.transform(others, lambda k: F.struct(own.alias("i"), k.alias("j"), F.lit(0).alias("place")))
     met = F.transform(others, lambda k: F.struct(k.alias("i"), own.alias("j"), F.lit(1).alias("place")))
     both = F.when(F.col("outside"), F.concat(meet, met)).otherwise(met)
-    dealt = mixed.select("band", "node", "root", "low_bits", F.explode(both).alias("block")).select("*", "block.*")
-    lists = dealt.groupBy("band", "i", "j").agg(F.collect_list(F.struct("node", "root", "place", "low_bits")).alias("members"))
-    return lists.select("members").mapInArrow(_compare_blocks, "a bigint, b bigint")
+    dealt = mixed.select("hub", "node", "root", "low_bits", "shingles", F.explode(both).alias("block")).select("*", "block.*").drop("block")
+    return dealt.groupBy("hub", "i", "j").applyInArrow(_compare_blocks, "a bigint, b bigint")
 
 
 def _similar(one: str, other: str) -> Column:

@@ -78,22 +78,24 @@ def test_estimate_is_close_to_the_true_similarity():
     assert abs(near_dedup.estimated_similarity(words[0], words[1]) - 2696 / 3296) < 0.08
 
 
-def test_pages_of_one_template_are_hardly_confirmed(spark, monkeypatch):
-    """Pages that share 60% of their shingles fill common buckets, but few pairs of them are compared in full."""
-    confirm, counts = near_dedup._confirmed, []
+def test_pages_of_one_template_are_not_paired(spark, monkeypatch):
+    """Pages that share 60% of their shingles fill common buckets, but their pairs do not leave the tasks."""
+    write, counts = near_dedup.stage, []
 
-    def counted(pairs, sets):
-        counts.append(pairs.count())
-        return confirm(pairs, sets)
+    def counted(df, label):
+        staged = write(df, label)
+        if label in ("candidates", "links"):
+            counts.append(staged.count())
+        return staged
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    monkeypatch.setattr(near_dedup, "stage", counted)
     frame = " ".join(f"t{i}" for i in range(304))
     pages = [(i, frame + "".join(f" p{i}x{k}" for k in range(100))) for i in range(400)]
     for n in (200, 400):
         counts.clear()
         got = near_dedup.classes(spark.createDataFrame(pages[:n], "doc_id int, text string"))
         assert got.filter("kept").count() == n
-        assert sum(counts) < 3 * n
+        assert sum(counts) <= n
 
 
 def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
