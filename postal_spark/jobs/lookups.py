@@ -9,6 +9,7 @@ from ..operators import approx, lookup
 from ..operators.address_match import assign_ceps, fit_street_index, looks_like_address
 from ..operators.ranges import is_full_cep, locate_ceps
 from ..operators.street_search import search_streets as find_streets
+from ..operators.suggest import suggest_ceps
 from . import reading
 from .sql_fragments import LOOKUPS_CTE, UNIFIED_CTE, normalized
 from .unification import unified_ceps
@@ -34,6 +35,11 @@ def lookup_misses(spark: SparkSession, root: str) -> DataFrame:
     return lookup.lookup_misses(_lookups(spark, root), unified_ceps(spark, root))
 
 
+def suggest_ceps_for_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Requested CEPs that no address has, with the existing codes their users probably meant."""
+    return suggest_ceps(_lookups(spark, root), unified_ceps(spark, root))
+
+
 def top_requested_ceps(spark: SparkSession, root: str) -> DataFrame:
     return lookup.top_requested_ceps(_lookups(spark, root), unified_ceps(spark, root))
 
