@@ -86,9 +86,12 @@ def locality_ceps(localities: DataFrame) -> DataFrame:
     ).select(*_unified("cep", municipio="loc_no", code="mun_nu", uf="ufe_sg"))
 
 
-def district_ceps(localities: DataFrame) -> DataFrame:
-    """Subordinate localities with a CEP, as a neighbourhood of a coded parent."""
-    parent = localities.filter(F.col("mun_nu").isNotNull()).select(
+def district_ceps(localities: DataFrame, parents: DataFrame | None = None) -> DataFrame:
+    """Subordinate localities with a CEP, as a neighbourhood of a coded parent.
+
+    Parents are looked up among the same localities unless given.
+    """
+    parent = (localities if parents is None else parents).filter(F.col("mun_nu").isNotNull()).select(
         F.col("loc_nu").alias("_p_nu"), F.col("loc_no").alias("_p_no"), F.col("mun_nu").alias("_p_mun")
     )
     return (
