@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import approx, lookup
@@ -10,6 +10,7 @@ from ..operators.address_match import assign_ceps, fit_street_index, looks_like_
 from ..operators.ranges import is_full_cep, locate_ceps
 from ..operators.street_search import search_streets as find_streets
 from ..operators.suggest import suggest_ceps
+from ..operators.typed_addresses import assign_typed
 from . import reading
 from .sql_fragments import LOOKUPS_CTE, UNIFIED_CTE, normalized
 from .unification import unified_ceps
@@ -106,6 +107,18 @@ def cep_from_address_text(spark: SparkSession, root: str) -> DataFrame:
     return assign_ceps(typed, index).select("lookup_id", "cep_text", "assigned_cep", "candidates")
 
 
+def is_held_out(address_id: Column) -> Column:
+    """One typed address in four, kept from learning so that accuracy can be measured on it."""
+    return F.crc32(address_id.cast("string")) % 4 == 0
+
+
+def ceps_of_typed_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery addresses typed as text, with the CEP that a matcher learned from confirmed ones assigns."""
+    typed = spark.read.parquet(f"{root.rstrip('/')}/typed_addresses.parquet")
+    assigned = assign_typed(typed, unified_ceps(spark, root), ~is_held_out(F.col("address_id")))
+    return assigned.withColumn("held_out", is_held_out(F.col("address_id")))
+
+
 def locate_missed_ceps(spark: SparkSession, root: str) -> DataFrame:
     """Requested CEPs that no address has, with the states, localities and neighbourhoods whose ranges hold them."""
     missed = lookup_misses(spark, root).select("cep", "lookups").filter(is_full_cep(F.col("cep")))
