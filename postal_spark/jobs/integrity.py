@@ -6,9 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import checks
+from ..operators import checks, release_check
 from ..plans.quarantine import quarantine_release_lines
-from ..schema import LINE_TABLES
+from ..schema import LINE_TABLES, TYPED_TABLES
 from ..session import scratch_path
 from ..sources.staged import read_staged_release
 from .sql_fragments import (
@@ -50,7 +50,10 @@ def check_unified_ceps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_release(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_release(read_staged_release(spark, root), unified_ceps(spark, root))
+    lines = spark.read.parquet(f"{root.rstrip('/')}/release_lines.parquet")
+    return release_check.check_release(
+        read_staged_release(spark, root, TYPED_TABLES), unified_ceps(spark, root), lines
+    )
 
 
 def quarantine_invalid_lines(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:

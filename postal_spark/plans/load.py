@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import checks, unify
+from ..operators.release_check import release_findings
 from ..release import Release, SourceTable
 from ..sources.lines import type_staged
 from ..schema import CEP_TABLES, SOURCE_TABLES, SPECS, UNIFIED
@@ -148,7 +149,7 @@ def _load(
     gate = Release(written | {UNIFIED: SourceTable(UNIFIED, written_unified)})
     for name in (n for n, count in rows.items() if count == 0):
         log.warning("release %s: table %s is empty", release_id, name)
-    clean = raw_clean and checks.gate_findings(gate).isEmpty()
+    clean = raw_clean and release_findings(gate).isEmpty()
 
     if clean:
         stage("switch")
@@ -250,7 +251,7 @@ def load_release_jdbc(
         {n: release[n] for n in names if n != UNIFIED} | {UNIFIED: SourceTable(UNIFIED, unified)}
     )
     committed = False
-    if checks.gate_findings(gate).isEmpty():
+    if release_findings(gate).isEmpty():
         tables = {n: (unified if n == UNIFIED else release.df(n)) for n in names}
         drop = [n for n in names if n not in kept]
         committed = publisher.replace(tables, physical, drop_after=drop)

@@ -73,3 +73,11 @@ def test_large_user_and_lookup_scans_are_pruned(spark, sf001):
     plan = _plan(lookups.lookup_misses(spark, sf001))
     scans = [line for line in plan.splitlines() if "cep_lookups.parquet" in line]
     assert scans and all("received_at" not in line and "channel" not in line for line in scans)
+
+
+def test_release_check_reads_each_source_once(spark, sf001):
+    checked = integrity.check_release(spark, sf001)
+    unified = unification.unified_ceps(spark, sf001)
+    assert _scans(checked, "release_lines") == 1
+    for table in ("log_localidade", "log_bairro", "log_logradouro", "log_cpc", "log_grande_usuario", "log_unid_oper"):
+        assert _scans(checked, table) <= _scans(unified, table) + 1
