@@ -28,18 +28,30 @@ _TYPES = {
 }
 
 
+def parse_json(json: Column) -> Column:
+    """JSON text as a variant; NULL unless it is one whole value in which no object repeats a key.
+
+    Spark's parser ignores what follows a complete value.  So the text is read as the first
+    item of an array whose second item is the text's hash: they stand there only if the
+    text is a single value.  Strings may have any length; the parsed value is limited to
+    the 128 MiB of a Spark variant.
+    """
+    options = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    mark = F.xxhash64(json)
+    pair = F.from_json(F.concat(F.lit("["), json, F.lit("\n,"), mark.cast("string"), F.lit("]")), "variant", options)
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def argument_errors(tools: Tools, name: Column, arguments: Column) -> Column:
-    """What is wrong with a call's arguments (JSON text), as a sorted array; empty for a valid call."""
-    parsed = F.try_parse_json(arguments)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT<"), F.lit(False))
+    """What is wrong with a call's parsed arguments, as a sorted array; empty for a valid call."""
+    is_object = F.coalesce(F.schema_of_variant(arguments).startswith("OBJECT<"), F.lit(False))
+    given = F.map_keys(F.try_variant_get(arguments, "$", "map<string,variant>"))
     known = F.lit(None).cast("array<string>")
     for tool, parameters in tools.items():
         names = F.array(*map(F.lit, parameters)).cast("array<string>")
-        errors = [
-            F.transform(F.array_except(F.json_object_keys(arguments), names), lambda k: F.concat(F.lit("unknown parameter "), k))
-        ]
+        errors = [F.transform(F.array_except(given, names), lambda k: F.concat(F.lit("unknown parameter "), k))]
         for parameter, (kind, required) in parameters.items():
-            found = F.schema_of_variant(F.try_variant_get(parsed, f"$['{parameter}']", "variant"))
+            found = F.schema_of_variant(F.try_variant_get(arguments, f"$['{parameter}']", "variant"))
             missing = F.lit(f"missing {parameter}") if required else F.lit(None).cast("string")
             wrong = F.when(~found.rlike(f"^({_TYPES[kind]})$"), F.lit(f"{parameter} is not {kind}"))
             errors.append(F.array(F.when(found.isNull(), missing).otherwise(wrong)))
@@ -51,7 +63,7 @@ def argument_errors(tools: Tools, name: Column, arguments: Column) -> Column:
 
 def canonical_json(json: Column) -> Column:
     """JSON text with sorted keys and no white space; NULL if it does not parse or repeats a key."""
-    return F.to_json(F.try_parse_json(json))
+    return F.to_json(parse_json(json))
 
 
 def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
@@ -71,10 +83,12 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
     """
     id_of = F.when(F.col("call_id").isNotNull(), F.struct("conv_id", "call_id"))
     kind = F.when(F.col("name").isNotNull(), "call").when(F.col("role") == "tool", "result").otherwise("text")
+    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     rows = messages.select(
         "conv_id", "turn", "role", "text", "call_id", "name", "arguments", kind.alias("kind"), id_of.alias("link")
-    ).withColumn("errors", F.when(F.col("kind") == "call", argument_errors(tools, F.col("name"), F.col("arguments"))))
-    rows = stage(rows, "messages")
+    ).withColumn("parsed", F.when(is_call, parse_json(F.col("arguments"))))
+    rows = rows.withColumn("errors", F.when(is_call, argument_errors(tools, F.col("name"), F.col("parsed"))))
+    rows = stage(rows.drop("parsed"), "messages")
 
     def first_of(which: str, *values: Column) -> Column:
         return F.min(F.when(F.col("kind") == which, F.struct("turn", *values)))
@@ -85,7 +99,6 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
         F.count("*").alias("n"),
     )
     linked = spread_join(rows, stage(links, "links"), "link", "n", F.xxhash64("turn", "text"))
-    is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     status = (
         F.when(is_call & (F.size("errors") > 0), "invalid")
         .when(is_call, F.when(F.col("result").isNull(), "unanswered").otherwise("ok"))
@@ -93,7 +106,7 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
         .otherwise("text")
     )
     # Fields in alphabetical order; those that are NULL are left out.
-    arguments = F.when(is_call, F.try_parse_json("arguments"))
+    arguments = F.when(is_call, parse_json(F.col("arguments")))
     body = F.struct(
         arguments.alias("arguments"),
         F.when(~is_call & ~is_result, F.lit(None)).otherwise(F.col("call_id")).alias("call_id"),

@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from postal_spark.llm import chat
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, call_id string, name string, arguments string, step string"
@@ -60,6 +62,26 @@ def test_arguments_that_do_not_parse_stay_as_text(spark):
     assert "raw_arguments" not in got[11] and "raw_arguments" not in got[12]
 
 
+def test_text_after_the_arguments_makes_them_invalid(spark):
+    # Made-up calls with something behind a complete value.
+    trailing = ['{"query":"a"} x', '{"query":"a"}{"query":"b"}', '{"query":"a"},1', '{"query":"a"}],[1', "{'query':'a'}", "NaN"]
+    rows = [(1, i, "assistant", None, str(i), "search", a) for i, a in enumerate(trailing)]
+    rows.append((1, 50, "assistant", None, "z", "search", ' {"query":"a"}\n'))
+    got = {r["turn"]: (r["status"], json.loads(r["json"])) for r in _format(spark, rows)}
+    assert [got[i][1]["raw_arguments"] for i in range(len(trailing))] == trailing
+    assert {got[i][0] for i in range(len(trailing))} == {"invalid"}
+    assert got[50][0] == "unanswered" and got[50][1]["arguments"] == {"query": "a"}
+
+
+def test_very_long_arguments_are_parsed(spark):
+    length = 21_000_000
+    row = spark.createDataFrame([(1, 1, "assistant", None, "a", "search", None, "x")], SCHEMA)
+    query = F.concat(F.lit('{"query":"'), F.repeat(F.lit("a"), F.lit(length)), F.lit('"}'))
+    got = chat.format_messages(row.withColumn("arguments", query), TOOLS)
+    status, size, start = got.select("status", F.length("json"), F.left("json", F.lit(23))).first()
+    assert status == "unanswered" and size > length and start == '{"arguments":{"query":"'
+
+
 def test_repeated_rows_stay_and_share_the_earliest_call(spark):
     call = (1, 3, "assistant", None, "a", "search", '{"query":"q"}')
     rows = [call, call, (1, 9, "assistant", None, "a", "search", "{}"), (1, 1, "tool", "r", "a", None, None)]
