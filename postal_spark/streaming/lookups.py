@@ -3,7 +3,8 @@
 The unified table is a static side input.  Each job checkpoints its progress
 in the given folder and writes each micro-batch to a folder of its own, so a
 stop and restart neither loses nor repeats output.  Lookups count once, by their
-id, and however late they arrive: ids are kept instead of expiring by a watermark.
+id, and however late they arrive: the state keeps ids instead of expiring them by a
+watermark, in a store on the executors' disks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from ..session import cut_lineage
 from ..sources.staged import parquet_or_empty
 
 LOOKUP_DDL = "lookup_id bigint, requested_at timestamp, received_at timestamp, channel string, cep_text string"
-SEEN_DDL = "lookup_id bigint, day date, batch_id bigint"
 LOOKUP_RESULT_DDL = (
     "lookup_id bigint, requested_at timestamp, cep string, found boolean, logradouro string, "
     "complemento string, bairro string, municipio string, municipio_cod_ibge bigint, uf string, "
@@ -27,25 +27,27 @@ WINDOW_DDL = "window_start timestamp, channel string, window_end timestamp, look
 MISSES_DDL = "cep string, lookups bigint, first_requested_at timestamp, last_requested_at timestamp"
 
 
+#: Keeps the ids seen on executors' disks and saves only each batch's changes.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _start_once_each(stream: DataFrame, sink: str, checkpoint: str, result) -> StreamingQuery:
     """Write ``result`` of each micro-batch's lookups that no earlier batch held, however late they are.
 
-    The ids seen are kept by day of request, so a batch is compared only with the
-    days it touches.  Every batch has its own folders, overwritten on replay.
+    The ids seen are keyed state of the stream, so a batch costs no more as the stream
+    grows older.  Every batch has its own folder, overwritten on replay.
     """
-    seen, rows = f"{sink.rstrip('/')}/seen", f"{sink.rstrip('/')}/rows"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.dropDuplicates(["lookup_id"]).withColumn("day", F.to_date("requested_at"))
-        days = [r[0] for r in dated.select("day").distinct().collect()]
-        earlier = parquet_or_empty(batch.sparkSession, seen, SEEN_DDL)
-        earlier = earlier.filter((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select("lookup_id")
-        fresh = dated.join(earlier, "lookup_id", "left_anti").persist()
-        fresh.select("lookup_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch_id={batch_id}")
-        result(fresh.drop("day")).write.mode("overwrite").parquet(f"{rows}/batch_id={batch_id}")
-        fresh.unpersist()
-
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        result(fresh).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/rows/batch_id={batch_id}")
+
+    for key, value in STATE_CONF.items():
+        stream.sparkSession.conf.set(key, value)
+    once = stream.dropDuplicates(["lookup_id"])
+    return once.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).start()
 
 
 def _written(spark: SparkSession, sink: str, ddl: str) -> DataFrame:
