@@ -88,7 +88,8 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
         "conv_id", "turn", "role", "text", "call_id", "name", "arguments", kind.alias("kind"), id_of.alias("link")
     ).withColumn("parsed", F.when(is_call, parse_json(F.col("arguments"))))
     rows = rows.withColumn("errors", F.when(is_call, argument_errors(tools, F.col("name"), F.col("parsed"))))
-    rows = stage(rows.drop("parsed"), "messages")
+    unparsed = F.when(F.col("parsed").isNull(), F.col("arguments"))
+    rows = stage(rows.withColumn("raw_arguments", unparsed).drop("arguments"), "messages")
 
     def first_of(which: str, *values: Column) -> Column:
         return F.min(F.when(F.col("kind") == which, F.struct("turn", *values)))
@@ -106,13 +107,12 @@ def format_messages(messages: DataFrame, tools: Tools) -> DataFrame:
         .otherwise("text")
     )
     # Fields in alphabetical order; those that are NULL are left out.
-    arguments = F.when(is_call, parse_json(F.col("arguments")))
     body = F.struct(
-        arguments.alias("arguments"),
+        F.col("parsed").alias("arguments"),
         F.when(~is_call & ~is_result, F.lit(None)).otherwise(F.col("call_id")).alias("call_id"),
         F.when(is_call & (F.size("errors") > 0), F.col("errors")).alias("errors"),
         F.col("name"),
-        F.when(arguments.isNull(), F.col("arguments")).alias("raw_arguments"),
+        F.col("raw_arguments"),
         F.col("role"),
         F.col("text"),
     )
