@@ -79,9 +79,9 @@ def load_release_renamed(
 def table_counts(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
     """Rows read per source table and rows it would replace in the published release."""
     check_staged_presence(spark, root)
-    release = read_staged_release(spark, root)
-    publisher = new_publisher(spark, database)
-    rows = loads.table_counts(release, publisher)
+    release = read_staged_release(spark, root, TYPED_TABLES)
+    lines = spark.read.parquet(f"{root.rstrip('/')}/release_lines.parquet")
+    rows = loads.table_counts(release, new_publisher(spark, database), lines=lines)
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_replaced bigint")
 
 

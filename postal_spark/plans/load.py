@@ -12,6 +12,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ..operators import checks, unify
 from ..operators.release_check import release_findings
 from ..release import Release, SourceTable
 from ..sources.lines import type_staged
-from ..schema import CEP_TABLES, SOURCE_TABLES, SPECS, UNIFIED
+from ..schema import CEP_TABLES, SOURCE_TABLES, SPECS, UNIFIED, file_name_of
 from .naming import Naming, physical_names
 from .publish import CatalogPublisher, new_release_id
 
@@ -159,18 +160,27 @@ def _load(
 
 
 def table_counts(
-    release: Release, publisher: CatalogPublisher | None = None, naming: Naming = None
+    release: Release,
+    publisher: CatalogPublisher | None = None,
+    naming: Naming = None,
+    lines: DataFrame | None = None,
 ) -> list[tuple[str, int, int]]:
     """(table, rows read, rows replaced) for the sixteen source tables.
 
     Rows read count every row or raw line, blank and repeated ones included;
-    rows replaced are those the published release holds for the same table.
+    rows replaced are those the published release holds for the same table.  ``lines``
+    (file_name, line) may hold the raw lines of tables that ``release`` lacks; they are
+    read once.
     """
     physical = physical_names(naming, [t.name for t in SOURCE_TABLES])
-    tagged = None
-    for spec in SOURCE_TABLES:
-        part = release[spec.name].typed.select(F.lit(spec.name).alias("table_name"))
-        tagged = part if tagged is None else tagged.unionByName(part)
+    parts = [table.typed.select(F.lit(name).alias("table_name")) for name, table in release.items()]
+    if lines is None:
+        require_tables(release, [t.name for t in SOURCE_TABLES])
+    else:
+        table_of = F.lower(F.regexp_replace("file_name", r"\.TXT$", "")).alias("table_name")
+        files = [file_name_of(t.name) for t in SOURCE_TABLES if t.name not in release]
+        parts.append(lines.filter(F.col("file_name").isin(files)).select(table_of))
+    tagged = reduce(DataFrame.unionByName, parts)
     # One job counts all tables; an empty table has no group.
     read = {name: n for name, n in tagged.groupBy("table_name").count().collect()}
     out = []
