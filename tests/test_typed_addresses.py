@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from postal_spark.jobs.lookups import ceps_of_typed_addresses
-from postal_spark.operators.typed_addresses import assign_typed
+from postal_spark.operators.typed_addresses import address_index, assign_typed, candidates, searches
 
 UNIFIED = "cep string, logradouro string, bairro string, municipio string, uf string, nome string"
 
@@ -40,6 +40,19 @@ def test_misspelt_incomplete_and_equal_addresses(spark):
     assert nothing.filter("assigned_cep IS NOT NULL").isEmpty() and nothing.count() == len(texts)
 
 
+def test_a_text_meets_few_of_many_like_addresses(spark):
+    # Made-up towns that all have the same street; a text is compared with the street of its own town only.
+    towns = [f"Vila {chr(97 + i // 26)}{chr(97 + i % 26)}ro" for i in range(300)]
+    unified = spark.createDataFrame([(f"{i:08d}", "Rua das Flores", "Centro", town, "SP", None) for i, town in enumerate(towns)], UNIFIED)
+    texts = spark.createDataFrame([(i, f"rua das flores 5 centro {town.lower()} sp") for i, town in enumerate(towns)], "text_id long, text string")
+    within, _, anywhere = searches(address_index(unified))
+    found = candidates(texts, *within)
+    assert found.count() == len(towns) and found.filter("cast(cep AS long) = text_id").count() == len(towns)
+    # Without a town they are one candidate that has no single CEP.
+    lone = candidates(texts.limit(1).withColumn("text", F.lit("rua das flores 5 centro")), *anywhere)
+    assert [r["cep"] for r in lone.collect()] == [None]
+
+
 def test_accuracy_on_rows_kept_from_learning(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/typed_addresses.parquet").select("address_id", "confirmed_cep")
     held_out = ceps_of_typed_addresses(spark, sf01).filter("held_out").join(truth.filter("confirmed_cep IS NOT NULL"), "address_id")
